@@ -9,7 +9,8 @@ import pytest
 from querylens.operators.sql import available, reference_sql
 from tests.compare import assert_same_rows
 
-_PLAN_MODULES = ["querylens.plans.reports", "querylens.plans.derived", "querylens.plans.marts"]
+_PLAN_MODULES = ["querylens.plans.reports", "querylens.plans.derived", "querylens.plans.marts",
+                 "querylens.plans.loading"]
 
 
 def _job(name):
