@@ -13,8 +13,9 @@ A round in which no query resolves proves the remaining queries can only
 sit on or below a cycle: the unresolved query closest to its chain's end
 always resolves in a round. Those queries are reported as unreachable.
 
-Each round's state is checkpointed to the session's checkpoint folder, so
-lineage stays short and a lost executor only recomputes one round.
+Each round's new state is written to the session's checkpoint folder and
+read back, so lineage stays short, a lost executor only recomputes one
+round, and join size estimates do not compound across rounds.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylens.operators.common import distinct_queries
+from querylens.operators.common import distinct_queries, materialize
 from querylens.session import checkpoint_root
 
 # Upper bound on rounds: enough for chains of 2**62 links.
@@ -36,8 +37,7 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
     ``reformulation_path``; root and depth are NULL for queries below a
     break or a cycle.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     empty_path = F.array().cast("array<bigint>")
     base = nodes.select(
         "query_id",
@@ -50,8 +50,8 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
                         F.lit(1).cast("int").alias("chain_depth"), F.col("seg").alias("path"),
                         F.lit(True).alias("reached")))
     pending = base.where(F.col("ptr").isNotNull())
-    resolved = resolved.checkpoint()
-    pending = pending.checkpoint()
+    resolved = materialize(resolved, "chains")
+    pending = materialize(pending, "chains")
 
     for _ in range(MAX_ROUNDS):
         if pending.isEmpty():
@@ -76,11 +76,11 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
         still = step.where(~hit & ~broken).select(
             "query_id", F.col("_next").alias("ptr"), (F.col("hops") + F.col("_hops")).alias("hops"),
             F.concat(F.col("_seg"), F.col("seg")).alias("seg"))
-        newly = newly.checkpoint()
+        newly = materialize(newly, "chains")
         if newly.isEmpty():
             break
-        resolved = resolved.unionByName(newly).checkpoint()
-        pending = still.checkpoint()
+        resolved = resolved.unionByName(newly)
+        pending = materialize(still, "chains")
 
     stuck = pending.select("query_id", F.lit(None).cast("bigint").alias("root_query_id"),
                            F.lit(None).cast("int").alias("chain_depth"),

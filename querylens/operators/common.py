@@ -57,3 +57,17 @@ def broadcast_if_bounded(df: DataFrame, bound: int) -> DataFrame:
     Otherwise the plan is left to the optimizer, which shuffles both sides.
     """
     return F.broadcast(df) if row_count_at_most(df, bound) else df
+
+
+def materialize(df: DataFrame, purpose: str = "state") -> DataFrame:
+    """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
+
+    Used by iterative operators to cut lineage between rounds. Unlike
+    ``checkpoint()``, the read-back plan carries the real file size as its
+    statistics, so join size estimates do not compound from round to round.
+    """
+    from querylens.session import fresh_work_dir
+
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querylens.operators import behaviour, dashboard, results
+from querylens.operators import behaviour, click_model, dashboard, results
 from querylens.plans.params import DASHBOARD_AS_OF, REPORT_AS_OF
 from querylens.sources import LogTables
 
@@ -151,3 +151,8 @@ def dash_kpis(spark: SparkSession, root: str) -> DataFrame:
 def dash_kpis_corrected(spark: SparkSession, root: str) -> DataFrame:
     t = LogTables(spark, root)
     return dashboard.dash_kpis_corrected(t.queries, t.click_events)
+
+
+def position_click_model(spark: SparkSession, root: str) -> DataFrame:
+    t = LogTables(spark, root)
+    return click_model.position_click_model(t.search_results, t.click_events, t.queries)
