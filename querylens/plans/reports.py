@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querylens.operators import behaviour, click_model, dashboard, results
+from querylens.operators import behaviour, click_model, clicks, dashboard, results
 from querylens.plans.params import DASHBOARD_AS_OF, REPORT_AS_OF
 from querylens.sources import LogTables
 
@@ -156,3 +156,7 @@ def dash_kpis_corrected(spark: SparkSession, root: str) -> DataFrame:
 def position_click_model(spark: SparkSession, root: str) -> DataFrame:
     t = LogTables(spark, root)
     return click_model.position_click_model(t.search_results, t.click_events, t.queries)
+
+
+def click_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return clicks.click_rollup(LogTables(spark, root).click_events)
