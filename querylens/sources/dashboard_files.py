@@ -77,5 +77,5 @@ def export_dashboard(spark: SparkSession, queries: DataFrame, results_df: DataFr
 def read_dashboard_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One dashboard file read back with its declared types; empty lines are skipped."""
     return (spark.read.schema(DASHBOARD_FILES[name]).options(**CSV_WRITE_OPTIONS)
-            .option("mode", "FAILFAST").csv(f"{folder}/{name}.csv")
+            .option("mode", "FAILFAST").option("multiLine", "true").csv(f"{folder}/{name}.csv")
             .dropna(how="all"))
