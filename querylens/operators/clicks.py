@@ -15,11 +15,11 @@ def distinct_clicks_by(clicks: DataFrame, key: str, *cols: str) -> DataFrame:
     """One row per click, hash-partitioned on ``key`` (``query_id`` or ``result_id``).
 
     Repeated deliveries share their ``click_id`` and every other column, so
-    de-duplicating on ``(key, click_id)`` inside a ``key`` partitioning is the
+    a ``distinct`` over the projection inside a ``key`` partitioning is the
     same as de-duplicating on ``click_id`` and costs a single shuffle.
     """
     wanted = list(dict.fromkeys([key, "click_id", *cols]))
-    return clicks.select(*wanted).repartition(key).dropDuplicates([key, "click_id"])
+    return clicks.select(*wanted).repartition(key).distinct()
 
 
 def click_rollup(clicks: DataFrame) -> DataFrame:

@@ -10,10 +10,13 @@ def distinct_queries(queries: DataFrame, *cols: str) -> DataFrame:
     """One row per ``query_id`` with the given columns, hash-partitioned on ``query_id``.
 
     Apply filters before calling this so they reach the Parquet scan; repeated
-    deliveries are exact copies, so filtering first changes nothing.
+    deliveries are exact copies, so filtering first changes nothing. Because
+    copies are identical, ``distinct`` over the projection equals keeping one
+    row per id, and it plans as a hash aggregate inside the id partitioning
+    (``first()`` over strings would force a sort-based aggregate instead).
     """
     wanted = list(dict.fromkeys(["query_id", *cols]))
-    return queries.select(*wanted).repartition("query_id").dropDuplicates(["query_id"])
+    return queries.select(*wanted).repartition("query_id").distinct()
 
 
 def with_click_counts(q: DataFrame, per_query_clicks: DataFrame) -> DataFrame:

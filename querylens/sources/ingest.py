@@ -88,7 +88,7 @@ def quarantine_reasons(queries: DataFrame, clicks: DataFrame, sessions: DataFram
     Reference checks are left joins against the distinct ids of the target
     table, so every id keeps exactly one row.
     """
-    q = queries.repartition("query_id").dropDuplicates(["query_id"])
+    q = queries.repartition("query_id").distinct()
     session_ids = sessions.select("session_id").distinct().withColumn("_has_session", F.lit(True))
     q = q.join(session_ids, "session_id", "left")
     q_reason = (F.when(F.col("query_text").isNull(), "missing_text")
@@ -97,7 +97,7 @@ def quarantine_reasons(queries: DataFrame, clicks: DataFrame, sessions: DataFram
                 .when(F.col("_has_session").isNull(), "orphan_session"))
     q = q.withColumn("reason", q_reason).drop("_has_session")
 
-    c = clicks.repartition("click_id").dropDuplicates(["click_id"])
+    c = clicks.repartition("click_id").distinct()
     result_ids = results.select("result_id").distinct().withColumn("_has_result", F.lit(True))
     query_ids = queries.select("query_id").distinct().withColumn("_has_query", F.lit(True))
     c = c.join(result_ids, "result_id", "left").join(query_ids, "query_id", "left")

@@ -35,7 +35,7 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     partial de-duplication is skipped on purpose: copies are rare, so it
     would only cost memory.
     """
-    return df.repartition(key).dropDuplicates([key])
+    return df.repartition(key).distinct()
 
 
 @dataclass(frozen=True)
