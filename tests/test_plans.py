@@ -61,8 +61,9 @@ def test_windows_over_raw_rows_are_partitioned(spark, sf001):
 def test_partition_filter_prunes_days(spark, sf001):
     layout = importlib.import_module("querylens.plans.loading").partitioned_log_layout(spark, sf001)
     one_day = layout.where("query_date = DATE'2024-02-01'")
-    plan = _plan(one_day)
-    scan = next(line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line)
-    assert "PartitionFilters: [isnotnull(query_date" in scan and "(query_date = 2024-02-01)" in scan
+    formatted = spark.sparkContext._jvm.PythonSQLUtils.explainString(
+        one_day._jdf.queryExecution(), "formatted")
+    filters = [line for line in formatted.splitlines() if line.startswith("PartitionFilters:")]
+    assert filters and "query_date" in filters[0] and "2024-02-01" in filters[0]
     days = {r[0] for r in one_day.select("query_date").distinct().collect()}
     assert days == {importlib.import_module("datetime").date(2024, 2, 1)}
