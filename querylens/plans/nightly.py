@@ -69,12 +69,12 @@ def seed_marts(spark: SparkSession, target: MartStore, summary_prior: DataFrame
     if summary_prior is not None and not store.exists(spark, target.daily_summary):
         store.replace_partitions(spark, target.daily_summary,
                                  _cast_to(summary_prior, schemas.DAILY_SUMMARY),
-                                 ["summary_date"], schemas.DAILY_SUMMARY)
+                                 ["summary_date"], schemas.DAILY_SUMMARY, direct_if_new=False)
     if top_queries_prior is not None and not store.exists(spark, target.top_queries):
         store.replace_partitions(spark, target.top_queries,
                                  _cast_to(top_queries_prior.dropDuplicates(
                                      ["query_text_normalized", "window_start"]), schemas.TOP_QUERIES),
-                                 ["window_start"], schemas.TOP_QUERIES)
+                                 ["window_start"], schemas.TOP_QUERIES, direct_if_new=False)
 
 
 def staging_schema(spark: SparkSession):

@@ -103,14 +103,24 @@ def recover(spark: SparkSession, table: str, schema: StructType | None = None) -
 
 def replace_partitions(spark: SparkSession, table: str, content: DataFrame,
                        partition_by: Sequence[str], schema: StructType | None = None,
-                       commit: bool = True) -> str:
+                       commit: bool = True, direct_if_new: bool = True) -> str:
     """Replace the partitions present in ``content`` with it; others stay.
 
     Returns the run id. With ``commit=False`` the content is only staged
-    (the first phase), as a stop between the phases would leave it.
+    (the first phase), as a stop between the phases would leave it. A table
+    that does not exist yet is written in place unless ``direct_if_new`` is
+    off; callers that check for the table's existence to decide whether to
+    write it at all (such as seeding) turn it off.
     """
-    recover(spark, table, schema)
     run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    if commit and direct_if_new and not exists(spark, table):
+        # A new table has no rows to protect: write it in place. A stop part-way
+        # leaves the folder, so the next write takes the two-phase path.
+        (content.hint("rebalance", *partition_by)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(table))
+        return run
+    recover(spark, table, schema)
     stage = f"{table}/_staging/{run}"
     content.write.mode("error").parquet(stage)
     _marker(spark, f"{table}/_pending/{run}", stage, partition_by)
