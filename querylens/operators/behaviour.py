@@ -78,9 +78,14 @@ def zero_result_rate_daily(queries: DataFrame) -> DataFrame:
     )
 
 
-def zero_result_feed(queries: DataFrame) -> DataFrame:
-    """Every zero-result search with its time, session and user, newest first."""
+def zero_result_feed(queries: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+    """Every zero-result search with its time, session and user, newest first.
+
+    ``since`` keeps searches submitted at or after it; the bound reaches the scan.
+    """
     zero = queries.where(F.col("result_count") == 0)
+    if since is not None:
+        zero = zero.where(F.col("submitted_at") >= F.lit(since))
     return (
         distinct_queries(zero, "submitted_at", "session_id", "user_id", "query_text_normalized")
         .orderBy(F.desc("submitted_at"), F.asc("query_id"))
@@ -404,3 +409,59 @@ def reformulation_pairs(queries: DataFrame) -> DataFrame:
         .orderBy(F.desc("pair_count"), F.asc_nulls_last("parent_text"),
                  F.asc_nulls_last("child_text"))
     )
+
+
+def abandonment_by_source(sessions: DataFrame, queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per traffic source and platform: sessions, searching sessions and their abandonment.
+
+    A searching session is abandoned when none of its queries was clicked.
+    NULL source or platform is reported as 'unknown'.
+    """
+    stats = session_stats(sessions, queries, clicks)
+    source = sessions.select("session_id",
+                             F.coalesce("session_source", F.lit("unknown")).alias("session_source"),
+                             F.coalesce("platform", F.lit("unknown")).alias("platform"))
+    searching = F.col("query_count") > 0
+    return (
+        stats.join(source, "session_id")
+        .groupBy("session_source", "platform")
+        .agg(F.count(F.lit(1)).alias("sessions"),
+             F.count_if(searching).alias("searching_sessions"),
+             F.count_if(searching & (F.col("click_count") == 0)).alias("abandoned_sessions"),
+             F.sum("query_count").alias("_queries"))
+        .select("session_source", "platform", "sessions", "searching_sessions",
+                "abandoned_sessions",
+                rounded_ratio(F.col("abandoned_sessions"), F.col("searching_sessions"), 2, 100, 5)
+                .alias("abandonment_pct"),
+                rounded_ratio(F.col("_queries"), F.col("searching_sessions"), 2, 1, 12)
+                .alias("queries_per_searching_session"))
+        .orderBy("session_source", "platform")
+    )
+
+
+# Upper bounds (exclusive, in ms) of the latency bands and their labels, in order.
+LATENCY_BANDS = [(100, "<100ms"), (200, "100-200ms"), (500, "200-500ms"), (1000, "500ms-1s"),
+                 (None, ">=1s")]
+
+
+def latency_ctr_curve(queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Click-through of searches that showed results, by response-time band.
+
+    Shows how slow searches cost clicks. Queries without a latency form the
+    'unknown' band, ordered last.
+    """
+    q = distinct_queries(queries.where(F.col("result_count") > 0), "response_time_ms")
+    flagged = q.join(clicked_query_ids(clicks), "query_id", "left")
+    rt = F.col("response_time_ms")
+    order = F.when(rt.isNull(), F.lit(len(LATENCY_BANDS)))
+    label = F.when(rt.isNull(), F.lit("unknown"))
+    for i, (upper, name) in enumerate(LATENCY_BANDS):
+        cond = rt < upper if upper is not None else F.lit(True)
+        order = order.when(cond, F.lit(i))
+        label = label.when(cond, F.lit(name))
+    return (
+        flagged.groupBy(order.alias("_order"), label.alias("latency_band"))
+        .agg(F.count(F.lit(1)).alias("queries"), F.count("clicked").alias("clicked_queries"))
+        .withColumn("ctr_pct", rounded_ratio(F.col("clicked_queries"), F.col("queries"), 2, 100, 5))
+        .orderBy("_order").drop("_order")
+    )

@@ -160,3 +160,13 @@ def position_click_model(spark: SparkSession, root: str) -> DataFrame:
 
 def click_rollup(spark: SparkSession, root: str) -> DataFrame:
     return clicks.click_rollup(LogTables(spark, root).click_events)
+
+
+def abandonment_by_source(spark: SparkSession, root: str) -> DataFrame:
+    t = LogTables(spark, root)
+    return behaviour.abandonment_by_source(t.sessions, t.queries, t.click_events)
+
+
+def latency_ctr_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = LogTables(spark, root)
+    return behaviour.latency_ctr_curve(t.queries, t.click_events)

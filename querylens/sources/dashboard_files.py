@@ -79,3 +79,13 @@ def read_dashboard_csv(spark: SparkSession, folder: str, name: str) -> DataFrame
     return (spark.read.schema(DASHBOARD_FILES[name]).options(**CSV_WRITE_OPTIONS)
             .option("mode", "FAILFAST").option("multiLine", "true").csv(f"{folder}/{name}.csv")
             .dropna(how="all"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV files with a header, typed by ``schema`` or by inference, without empty rows.
+
+    Declaring the schema avoids an extra pass over the files to infer it.
+    """
+    reader = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true")
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
+    return reader.csv(path).dropna(how="all")

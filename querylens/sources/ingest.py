@@ -134,20 +134,30 @@ def clean_and_quarantine(spark: SparkSession, queries: DataFrame, clicks: DataFr
     return out
 
 
-def write_partitioned_log(queries: DataFrame, target: str, partitions: int | None = None) -> None:
-    """Store the queries log by UTC day, with equal texts adjacent inside each day.
-
-    Range partitioning on (day, text) gives each task a contiguous slice,
-    so a day is written as a few large files sorted by text, large days are
-    split across tasks, and a filter on ``query_date`` reads only its
-    folders. Rewriting a day replaces only that day.
+def write_partitioned_log(queries: DataFrame, target: str, partitions: int | None = None,
+                          grain: str = "day") -> None:
+    """Store the queries log by UTC day (or month), with equal texts adjacent inside each.
+
+    Range partitioning on (period, text) gives each task a contiguous slice,
+    so a period is written as a few large files sorted by text, large
+    periods are split across tasks, and a filter on the partition column
+    reads only its folders. Rewriting a period replaces only that period.
+    The partition column is ``query_date`` for days and ``query_month`` for
+    months.
     """
-    with_day = queries.withColumn("query_date", utc_date(F.col("submitted_at")))
+    day = utc_date(F.col("submitted_at"))
+    if grain == "day":
+        column, value = "query_date", day
+    elif grain == "month":
+        column, value = "query_month", F.trunc(day, "month")
+    else:
+        raise ValueError("grain must be 'day' or 'month'")
+    with_period = queries.withColumn(column, value)
     n = partitions or int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (with_day.repartitionByRange(n, "query_date", "query_text_normalized")
-                .sortWithinPartitions("query_date", "query_text_normalized"))
+    laid_out = (with_period.repartitionByRange(n, column, "query_text_normalized")
+                .sortWithinPartitions(column, "query_text_normalized"))
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("query_date").parquet(target))
+     .partitionBy(column).parquet(target))
 
 
 def read_partitioned_log(spark: SparkSession, target: str) -> DataFrame:

@@ -190,6 +190,20 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[s
     return run
 
 
+def materialize_table(spark: SparkSession, content: DataFrame, table: str,
+                      if_exists: str = "ignore") -> DataFrame:
+    """Store a query result at ``table``; keep (``"ignore"``) or refresh (``"overwrite"``) one there.
+
+    Returns the stored table read back, so later steps read the stored
+    snapshot rather than recomputing it.
+    """
+    if if_exists not in ("ignore", "overwrite"):
+        raise ValueError("if_exists must be 'ignore' or 'overwrite'")
+    if if_exists == "overwrite" or not exists(spark, table):
+        content.write.mode("overwrite").parquet(table)
+    return spark.read.schema(content.schema).parquet(table)
+
+
 def overwrite_table(spark: SparkSession, table: str, content: DataFrame) -> None:
     """Replace a whole unpartitioned table with ``content`` (computed from other tables)."""
     content.write.mode("overwrite").parquet(table)
