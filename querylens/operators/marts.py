@@ -33,16 +33,23 @@ def stage_query_events(queries: DataFrame, sessions: DataFrame, users: DataFrame
                        clicks: DataFrame) -> DataFrame:
     """One enriched row per query that matches a session and a user.
 
-    The click roll-up shares the query-id partitioning of the de-duplicated
-    queries, so that join needs no extra shuffle. Users and sessions grow
-    with the log and are joined by shuffle; adaptive execution splits the
-    partitions of heavy accounts.
+    The wide query rows (texts can run to thousands of characters) are
+    shuffled once, by query id, for de-duplication; the click roll-up shares
+    that partitioning. Only a narrow ``(query_id, session_id, user_id)``
+    projection travels through the session and user joins, which grow with
+    the log and are shuffled (or broadcast when the optimizer measures them
+    small); adaptive execution splits the partitions of heavy accounts.
+    Repeated deliveries are removed from the enriched keys inside the
+    query-id partitioning that the join back to the wide rows needs anyway.
     """
     q = distinct_queries(queries, *QUERY_COLUMNS[1:])
-    with_clicks = q.join(click_rollup(clicks), "query_id", "left")
     s = sessions.select("session_id", "platform", "session_source")
     u = users.select("user_id", "country_code", "device_type", "user_type")
-    joined = with_clicks.join(s, "session_id").join(u, "user_id")
+    attributes = (queries.select("query_id", "session_id", "user_id")
+                  .join(s, "session_id").join(u, "user_id")
+                  .drop("session_id", "user_id")
+                  .repartition("query_id").distinct())
+    joined = q.join(click_rollup(clicks), "query_id", "left").join(attributes, "query_id")
     day = utc_date(F.col("submitted_at"))
     click_count = F.coalesce(F.col("click_count"), F.lit(0)).cast("bigint")
     return (
