@@ -40,6 +40,25 @@ def build_session(app_name: str = "querylens", master: str | None = None,
     return spark
 
 
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Starts with one shuffle partition per ``target_partition_bytes`` of input
+    (at least 200) and lets adaptive execution coalesce small ones and split
+    skewed ones, so partitions fit executor memory at any scale. File splits
+    and the adaptive target use the same size.
+    """
+    size = f"{target_partition_bytes // (1024 ** 2)}m"
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

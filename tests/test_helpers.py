@@ -73,3 +73,9 @@ def test_monthly_layout(spark, scratch):
     ingest.write_partitioned_log(t["queries"], f"{scratch}/by_month", grain="month")
     months = {r[0] for r in spark.read.parquet(f"{scratch}/by_month").select("query_month").distinct().collect()}
     assert months == {dt.date(2024, 1, 1)}
+
+
+def test_scale_settings_size_partitions():
+    from querylens.session import scale_settings
+    assert scale_settings(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
