@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querylens.operators.common import distinct_queries, materialize
+from querylens.operators.common import distinct_queries, materialize, materialize_counted
 from querylens.session import checkpoint_root
 
 # Upper bound on rounds: enough for chains of 2**62 links.
@@ -51,10 +51,11 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
                         F.lit(True).alias("reached")))
     pending = base.where(F.col("ptr").isNotNull())
     resolved = materialize(resolved, "chains")
-    pending = materialize(pending, "chains")
+    pending, waiting, _ = materialize_counted(pending.withColumn("_all", F.lit(True)), "_all", "chains")
+    pending = pending.drop("_all")
 
     for _ in range(MAX_ROUNDS):
-        if pending.isEmpty():
+        if waiting == 0:
             break
         r = resolved.select(F.col("query_id").alias("ptr"), F.col("root_query_id").alias("_root"),
                             F.col("chain_depth").alias("_depth"), F.col("path").alias("_path"),
@@ -66,21 +67,26 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
         hit = F.col("_reached").isNotNull()
         # A pointer to a query that is neither resolved nor pending points outside the log.
         broken = ~hit & F.col("_pending").isNull()
-        newly = step.where(hit | broken).select(
-            "query_id",
-            F.when(hit & F.col("_reached"), F.col("_root")).alias("root_query_id"),
-            F.when(hit & F.col("_reached"), F.col("_depth") + F.col("hops")).cast("int")
-            .alias("chain_depth"),
-            F.when(hit & F.col("_reached"), F.concat(F.col("_path"), F.col("seg"))).alias("path"),
-            (hit & F.col("_reached")).alias("reached"))
-        still = step.where(~hit & ~broken).select(
-            "query_id", F.col("_next").alias("ptr"), (F.col("hops") + F.col("_hops")).alias("hops"),
-            F.concat(F.col("_seg"), F.col("seg")).alias("seg"))
-        newly = materialize(newly, "chains")
-        if newly.isEmpty():
+        done = hit | broken
+        reached = hit & F.col("_reached")
+        # One write per round holds both outcomes; the two halves are read back from it.
+        outcome = step.select(
+            "query_id", done.alias("_done"),
+            F.when(reached, F.col("_root")).alias("root_query_id"),
+            F.when(reached, F.col("_depth") + F.col("hops")).cast("int").alias("chain_depth"),
+            F.when(reached, F.concat(F.col("_path"), F.col("seg")))
+            .when(~done, F.concat(F.col("_seg"), F.col("seg"))).alias("path"),
+            F.coalesce(reached, F.lit(False)).alias("reached"),
+            F.when(~done, F.col("_next")).alias("ptr"),
+            F.when(~done, F.col("hops") + F.col("_hops")).alias("hops"))
+        outcome, total, finished = materialize_counted(outcome, "_done", "chains")
+        if finished == 0:
             break
-        resolved = resolved.unionByName(newly)
-        pending = materialize(still, "chains")
+        resolved = resolved.unionByName(outcome.where(F.col("_done")).select(
+            "query_id", "root_query_id", "chain_depth", "path", "reached"))
+        pending = outcome.where(~F.col("_done")).select(
+            "query_id", "ptr", "hops", F.col("path").alias("seg"))
+        waiting = total - finished
 
     stuck = pending.select("query_id", F.lit(None).cast("bigint").alias("root_query_id"),
                            F.lit(None).cast("int").alias("chain_depth"),

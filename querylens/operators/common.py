@@ -74,3 +74,18 @@ def materialize(df: DataFrame, purpose: str = "state") -> DataFrame:
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_counted(df: DataFrame, flag: str, purpose: str = "state") -> tuple[DataFrame, int, int]:
+    """:func:`materialize`, also returning the row count and the count of rows with ``flag`` true.
+
+    The counts are gathered by an observation on the write itself, so they
+    cost no extra pass over the data.
+    """
+    from pyspark.sql import Observation
+
+    seen = Observation(f"{purpose}-counts")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(flag)).alias("flagged"))
+    stored = materialize(observed, purpose)
+    counts = seen.get
+    return stored, int(counts.get("rows", 0)), int(counts.get("flagged", 0))
