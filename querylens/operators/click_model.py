@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querylens.operators.clicks import distinct_clicks_by
-from querylens.operators.common import broadcast_if_bounded, distinct_queries, materialize
+from querylens.operators.common import distinct_queries, materialize, row_count_at_most
 from querylens.session import checkpoint_root
 
 ITEM = ["query_text_normalized", "domain"]
@@ -70,8 +70,11 @@ def fit_position_model(stats: DataFrame, rounds: int = 30, init: float = 0.5) ->
     alpha = materialize(data.groupBy(*ITEM).agg(F.sum("n").alias("impressions"),
                                                 F.sum("c").alias("clicks"))
                         .withColumn("alpha", F.lit(init)), "click-model")
+    # The set of ranks is fixed across rounds, so its size is checked once.
+    small_ranks = row_count_at_most(theta, MAX_BROADCAST_RANKS)
     for _ in range(rounds):
-        t = broadcast_if_bounded(theta.select("rank", "theta"), MAX_BROADCAST_RANKS)
+        t = theta.select("rank", "theta")
+        t = F.broadcast(t) if small_ranks else t
         joined = _join_items(data, alpha.select(*ITEM, "alpha")).join(t, "rank")
         th, al = F.col("theta"), F.col("alpha")
         unclicked = F.col("n") - F.col("c")
