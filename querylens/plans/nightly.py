@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from querylens import schemas
 from querylens.operators import marts
@@ -24,6 +25,16 @@ from querylens.sources import store
 from querylens.sources.tables import LogTables
 
 PIPELINE_NAME = "daily_search_summary"
+
+# The daily marts hold a handful of rows per date, so they are stored by month:
+# an upsert rewrites at most a month of rows and the table stays a few files.
+_MONTH = StructField("summary_month", DateType(), True)
+DAILY_SUMMARY_BY_MONTH = StructType(schemas.DAILY_SUMMARY.fields + [_MONTH])
+DEVICE_BREAKDOWN_BY_MONTH = StructType(schemas.DEVICE_BREAKDOWN.fields + [_MONTH])
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("summary_month", F.trunc(F.col("summary_date"), "month"))
 STEPS = ("staging", "daily_summary", "top_queries", "device_breakdown")
 
 
@@ -68,8 +79,8 @@ def seed_marts(spark: SparkSession, target: MartStore, summary_prior: DataFrame
     """Load existing mart contents into an empty store (no-op for marts already stored)."""
     if summary_prior is not None and not store.exists(spark, target.daily_summary):
         store.replace_partitions(spark, target.daily_summary,
-                                 _cast_to(summary_prior, schemas.DAILY_SUMMARY),
-                                 ["summary_date"], schemas.DAILY_SUMMARY, direct_if_new=False)
+                                 _by_month(_cast_to(summary_prior, schemas.DAILY_SUMMARY)),
+                                 ["summary_month"], DAILY_SUMMARY_BY_MONTH, direct_if_new=False)
     if top_queries_prior is not None and not store.exists(spark, target.top_queries):
         store.replace_partitions(spark, target.top_queries,
                                  _cast_to(top_queries_prior.dropDuplicates(
@@ -110,8 +121,8 @@ def read_staging(spark: SparkSession, target: MartStore, since: dt.date | None =
 
 def upsert_daily_summary(spark: SparkSession, target: MartStore, stg: DataFrame,
                          commit: bool = True) -> None:
-    store.upsert(spark, target.daily_summary, marts.daily_summary(stg), ["summary_date"],
-                 ["summary_date"], schemas.DAILY_SUMMARY, commit=commit)
+    store.upsert(spark, target.daily_summary, _by_month(marts.daily_summary(stg)), ["summary_date"],
+                 ["summary_month"], DAILY_SUMMARY_BY_MONTH, commit=commit)
 
 
 def upsert_top_queries(spark: SparkSession, target: MartStore, stg: DataFrame, as_of: dt.date,
@@ -124,9 +135,9 @@ def upsert_top_queries(spark: SparkSession, target: MartStore, stg: DataFrame, a
 
 def upsert_device_breakdown(spark: SparkSession, target: MartStore, stg: DataFrame,
                             commit: bool = True) -> None:
-    store.upsert(spark, target.device_breakdown, marts.device_breakdown(stg),
-                 ["summary_date", "device_type", "platform"], ["summary_date"],
-                 schemas.DEVICE_BREAKDOWN, commit=commit)
+    store.upsert(spark, target.device_breakdown, _by_month(marts.device_breakdown(stg)),
+                 ["summary_date", "device_type", "platform"], ["summary_month"],
+                 DEVICE_BREAKDOWN_BY_MONTH, commit=commit)
 
 
 def log_run(spark: SparkSession, target: MartStore, run_id: str, run_at: dt.datetime,
@@ -203,4 +214,5 @@ def refresh_daily_ctr(spark: SparkSession, tables: LogTables, target: MartStore)
 
 
 def read_mart(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    """A stored mart with the given columns (partition helper columns left out)."""
+    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

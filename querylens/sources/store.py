@@ -22,6 +22,7 @@ This assumes one writer per table at a time, like the nightly job.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -69,9 +70,27 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | None = None
 
 
 def _marker(spark: SparkSession, path: str, stage: str, partition_by: Sequence[str]) -> None:
-    row = [(stage, ",".join(partition_by), dt.datetime.now(dt.timezone.utc).isoformat())]
-    spark.createDataFrame(row, "stage string, partition_by string, written_at string") \
-        .coalesce(1).write.mode("error").json(path)
+    """Write a one-line JSON marker file (a plain file write, no Spark job)."""
+    body = json.dumps({"stage": stage, "partition_by": ",".join(partition_by),
+                       "written_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+    p, fs = _path(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_marker(spark: SparkSession, path: str) -> dict | None:
+    p, fs = _path(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
 
 
 def _commit(spark: SparkSession, table: str, stage: str, partition_by: Sequence[str],
@@ -92,7 +111,7 @@ def recover(spark: SparkSession, table: str, schema: StructType | None = None) -
     for run in pending:
         if run in applied:
             continue
-        marker = spark.read.json(f"{table}/_pending/{run}").first()
+        marker = _read_marker(spark, f"{table}/_pending/{run}")
         if marker is not None and exists(spark, f"{marker['stage']}/_SUCCESS"):
             _commit(spark, table, marker["stage"], marker["partition_by"].split(","), schema)
         _marker(spark, f"{table}/_applied/{run}", marker["stage"] if marker else "",
