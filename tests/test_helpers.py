@@ -79,3 +79,18 @@ def test_scale_settings_size_partitions():
     from querylens.session import scale_settings
     assert scale_settings(100 * 1024 ** 4)["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from querylens.operators.common import join_splitting_hot_keys
+    # One key holds a third of the rows; one fact key has no dimension row; one is NULL.
+    fact = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50 + 2) for i in range(3000)]
+                                 + [(5000, 999), (5001, None)], "id long, k long")
+    dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 60)], "k long, v string")
+    for how in ("inner", "left"):
+        got = sorted(map(tuple, join_splitting_hot_keys(fact, dim, "k", how, min_share=0.1)
+                         .select("id", "k", "v").collect()), key=repr)
+        want = sorted(map(tuple, fact.join(dim, "k", how).select("id", "k", "v").collect()), key=repr)
+        assert got == want
+    plan = join_splitting_hot_keys(fact, dim, "k", min_share=0.1)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
