@@ -88,9 +88,10 @@ def test_hot_key_join_equals_plain_join(spark):
                                  + [(5000, 999), (5001, None)], "id long, k long")
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 60)], "k long, v string")
     for how in ("inner", "left"):
-        got = sorted(map(tuple, join_splitting_hot_keys(fact, dim, "k", how, min_share=0.1)
+        got = sorted(map(tuple, join_splitting_hot_keys(fact, dim, "k", how, min_share=0.1,
+                                                        max_dim_rows=10)
                          .select("id", "k", "v").collect()), key=repr)
         want = sorted(map(tuple, fact.join(dim, "k", how).select("id", "k", "v").collect()), key=repr)
         assert got == want
-    plan = join_splitting_hot_keys(fact, dim, "k", min_share=0.1)._jdf.queryExecution().executedPlan().toString()
+    plan = join_splitting_hot_keys(fact, dim, "k", min_share=0.1, max_dim_rows=10)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
