@@ -79,7 +79,7 @@ def steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Rec
             at = to
 
 
-def _spans(texts: Texts, inside: np.ndarray) -> Spans:
+def runs(texts: Texts, inside: np.ndarray) -> Spans:
     """Maximal runs of bytes marked ``inside``, never across two rows."""
     edge = np.zeros(len(texts.data) + 1, bool)
     edge[texts.starts] = True
@@ -92,12 +92,12 @@ def _spans(texts: Texts, inside: np.ndarray) -> Spans:
 
 def words(texts: Texts) -> Spans:
     """Runs of bytes other than white space."""
-    return _spans(texts, ~IS_SPACE[texts.data])
+    return runs(texts, ~IS_SPACE[texts.data])
 
 
 def lines(texts: Texts) -> Spans:
     """Non-empty stretches between line feeds."""
-    return _spans(texts, texts.data != 0x0A)
+    return runs(texts, texts.data != 0x0A)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
