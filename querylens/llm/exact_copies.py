@@ -10,10 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import read_table, stored, with_defaults
-
-# Bits of the filter that tells texts with a repeated hash from the others: 16 MB when full.
-FILTER_BITS = 1 << 27
+from querylens.llm.tables import HashFilter, read_table, stored, with_defaults
 
 
 def content_hash(text: bytes) -> bytes:
@@ -21,26 +18,9 @@ def content_hash(text: bytes) -> bytes:
     return hashlib.blake2b(text, digest_size=16).digest()
 
 
-def _slots(prints: pa.Array) -> np.ndarray:
-    """Two filter positions of every 16-byte hash."""
-    raw = np.frombuffer(b"".join(p[:16].ljust(16, b"\0") for p in prints.to_pylist()), np.uint64)
-    return (textbytes.scramble(raw.reshape(-1, 2)) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
-def _repeat_filter(prints: DataFrame) -> np.ndarray:
-    """A Bloom filter of the hashes that occur more than once, at most FILTER_BITS large."""
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = _slots(batch.column("print")).ravel()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at >> 5), pa.array(np.int64(1) << (at & 31))], ["word", "bits"])
-
-    repeated = prints.groupBy("print").count().where("count > 1").select("print")
-    found = (repeated.mapInArrow(words, "word long, bits long")
-             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas())
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return table
+def _short(prints: list[bytes]) -> np.ndarray:
+    """The first 64 bits of every content hash."""
+    return np.frombuffer(b"".join(p[:8].ljust(8, b"\0") for p in prints), np.int64)
 
 
 def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -70,21 +50,21 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in lowered(batches):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([hashed(t) for t in texts], pa.binary()),
-                 pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())],
-                ["doc_id", "print", "text_sha256"])
+                [batch.column("doc_id"), pa.array(marks := [hashed(t) for t in texts], pa.binary()),
+                 pa.array(_short(marks)), pa.array([hashlib.sha256(t).hexdigest() for t in texts], pa.string())],
+                ["doc_id", "print", "hash", "text_sha256"])
 
     prints = stored(rows.mapInArrow(
-        fingerprints, f"doc_id {id_type}, print binary, text_sha256 string"), "content-hashes")
-    repeats = spark.sparkContext.broadcast(_repeat_filter(prints))
+        fingerprints, f"doc_id {id_type}, print binary, hash long, text_sha256 string"), "content-hashes")
+    repeats = spark.sparkContext.broadcast(
+        HashFilter.of(prints.groupBy("hash").count().where("count > 1")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in lowered(batches):
-            marks = pa.array([hashed(t) for t in texts], pa.binary())
-            at = _slots(marks)
-            hit = np.flatnonzero(((repeats.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1).all(axis=1))
+            marks = [hashed(t) for t in texts]
+            hit = np.flatnonzero(repeats.value.holds(_short(marks)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(hit)), marks.take(pa.array(hit)),
+                [batch.column("doc_id").take(pa.array(hit)), pa.array([marks[i] for i in hit], pa.binary()),
                  pa.array([texts[i] for i in hit], pa.binary())], ["doc_id", "print", "text"])
 
     stays = F.max("doc_id") if keep == "largest" else F.min("doc_id")

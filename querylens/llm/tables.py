@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from querylens.session import fresh_work_dir
@@ -30,3 +31,34 @@ def fold(id_column: str, folds: int) -> Column:
 def with_defaults(docs: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, under plain names, so that further columns of any name do no harm."""
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
+
+
+class HashFilter:
+    """A Bloom filter of 64-bit hashes that is at most 16 MB large, to send to every executor.
+
+    It keeps rows that a join would drop anyway from being shuffled. Past some 50 million
+    hashes it lets more and more rows through, which costs time but changes no result.
+    """
+
+    BITS = 1 << 27
+
+    def __init__(self, words: np.ndarray, bits: np.ndarray):
+        self._table = np.zeros(self.BITS // 32, np.uint32)
+        self._table[words] = bits
+
+    @classmethod
+    def of(cls, hashes: DataFrame) -> HashFilter:
+        """The filter of the column 'hash' of ``hashes``, filled by Spark and collected as one bit map."""
+        at = F.explode(F.array(*(F.shiftrightunsigned("hash", shift).bitwiseAND(cls.BITS - 1) for shift in (0, 27))))
+        found = (hashes.select(at.alias("at")).groupBy(F.shiftright("at", 5).alias("word"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, int(at & 31))")).alias("bits")).toPandas())
+        return cls(found["word"].to_numpy(np.int64), found["bits"].to_numpy(np.int64))
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be in the filter; always true for those that are."""
+        hashes = hashes.astype(np.int64).view(np.uint64)
+        found = np.ones(len(hashes), bool)
+        for shift in (0, 27):
+            at = (hashes >> np.uint64(shift)) & np.uint64(self.BITS - 1)
+            found &= (self._table[at >> np.uint64(5)] >> (at & np.uint64(31)).astype(np.uint32)) & 1 == 1
+        return found
