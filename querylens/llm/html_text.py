@@ -194,8 +194,9 @@ def main_text(page: str) -> str:
         return "\n".join(blocks[nodes[whole[-1]].first:nodes[whole[-1]].last])
     threshold = min(nodes[k].density for k in path)
     chosen = set(range(nodes[best].first, nodes[best].last))
-    for node in nodes:
-        if node.parent in path and not node.skipped and node.density >= threshold > 0:
+    within = set(path)
+    for k, node in enumerate(nodes):
+        if node.parent in within and k not in within and not node.skipped and node.density >= threshold > 0:
             chosen.update(range(node.first, node.last))
     return "\n".join(blocks[k] for k in sorted(chosen))
 

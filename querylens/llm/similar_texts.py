@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import HashFilter, read_table, stored, with_defaults
+from querylens.llm.tables import HashFilter, read_table, stored, with_defaults, without_rejected
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -207,8 +207,8 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
     or one without words has no similar text.
 
     Returns one row per document: doc_id, class_id (the smallest id of all documents that
-    it is connected to by links), n_links (how many other sets of n-grams are similar to
-    its own) and class_size.
+    it is connected to by links) and n_links (how many other sets of n-grams are similar to
+    its own).
     """
     runs = runs_needed(recall, similarity)
     rows = with_defaults(docs, doc_id=id_column, text=text_column).where("doc_id IS NOT NULL")
@@ -257,12 +257,9 @@ def similar_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float
                .join(roots.withColumnRenamed("vertex", "rep"), "rep", "left")
                .select(*key, F.coalesce("root", "rep").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     placed = prints.select("doc_id", *key).join(outcome, key).select("doc_id", "class_id", "n_links")
-    sizes = placed.groupBy("class_id").agg(F.count("*").alias("class_size")).where("class_size > 1")
-    placed = placed.join(sizes, "class_id", "left")
     return (rows.select("doc_id").distinct().join(placed, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("class_size", F.lit(1)).cast("long").alias("class_size")))
+                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -272,5 +269,4 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that stay when one of every group of near-copies is kept."""
-    leaving = similar_texts(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(leaving, "doc_id", "left_anti").select(docs.columns)
+    return without_rejected(docs, similar_texts(docs).withColumn("kept", F.col("class_id") == F.col("doc_id")))

@@ -33,6 +33,16 @@ def with_defaults(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
+def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the documents that ``verdicts`` (doc_id, kept) rejects.
+
+    Rows that share an id, or have none, stay together if any of them is kept.
+    """
+    rejected = (verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+                .select(F.col("doc_id").alias("rejected_id")))
+    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+
+
 class HashFilter:
     """A Bloom filter of 64-bit hashes that is at most 16 MB large, to send to every executor.
 

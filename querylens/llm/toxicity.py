@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import fold, read_table, stored, with_defaults
+from querylens.llm.tables import fold, read_table, stored, with_defaults, without_rejected
 
 BUCKETS = 1 << 20
 # A piece of a word is its first 3 to 10 bytes, or all of it.
@@ -194,5 +194,4 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that are not predicted toxic."""
     labels = read_table(spark, root, "labels").where(~_held_out())
-    toxic = score_toxicity(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return without_rejected(docs, score_toxicity(docs, labels).withColumn("kept", F.col("predicted") == 0))
