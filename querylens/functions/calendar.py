@@ -11,7 +11,15 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(whole_periods(F.unix_micros(ts), _MICROS_PER_DAY).cast("int"))
+
+
+def whole_periods(micros: Column, length: int) -> Column:
+    """How many whole periods of ``length`` microseconds have passed; exact for any timestamp.
+
+    The remainder is taken off first, since large counts lose their last digits as doubles.
+    """
+    return ((micros - F.pmod(micros, F.lit(length))) / length).cast("bigint")
 
 
 def utc_hour(ts: Column) -> Column:

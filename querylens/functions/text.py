@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Unicode white space (tab, newline, U+00A0, U+3000, ...) plus the four
 # information separators U+001C..U+001F, which Python's str.strip also removes.
 _EDGE_SPACE = r"(?U)\A[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
-_WORD = r"(?U)[^\s\x{1C}-\x{1F}]+"
+_WORD = r"(?U)\S+"
 
 
 def normalize_text(text: Column) -> Column:
@@ -17,5 +17,5 @@ def normalize_text(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """Number of maximal runs of non-white-space characters; NULL for NULL text."""
+    """Number of maximal runs of characters that are not Unicode white space; NULL for NULL text."""
     return F.size(F.regexp_extract_all(text, F.lit(_WORD), 0)).cast("int")

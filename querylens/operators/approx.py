@@ -45,13 +45,12 @@ def approx_daily_unique_users(queries: DataFrame) -> DataFrame:
 
 
 def approx_latency_quantiles(queries: DataFrame) -> DataFrame:
-    """Per category: latency count and approximate p50, p95 and p99."""
-    q = distinct_queries(queries.where(F.col("response_time_ms").isNotNull()),
-                         "query_category", "response_time_ms")
+    """Per category: latency count and approximate p50, p95 and p99 (NULL without latencies)."""
+    q = distinct_queries(queries, "query_category", "response_time_ms")
     p = F.percentile_approx("response_time_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     return (
         q.groupBy("query_category")
-        .agg(F.count(F.lit(1)).alias("latencies"), p.alias("_p"))
+        .agg(F.count("response_time_ms").alias("latencies"), p.alias("_p"))
         .select("query_category", "latencies", F.col("_p")[0].cast("double").alias("p50_ms"),
                 F.col("_p")[1].cast("double").alias("p95_ms"),
                 F.col("_p")[2].cast("double").alias("p99_ms"))

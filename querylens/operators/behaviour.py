@@ -357,21 +357,22 @@ def user_activity_summary(users: DataFrame, sessions: DataFrame, queries: DataFr
 def latency_by_category(queries: DataFrame) -> DataFrame:
     """Exact latency profile per category: mean, p50, p95, p99 and share above 1 s.
 
+    A category without any latency has a row with a count of 0 and NULL figures.
+
     ``percentile`` keeps a value-to-count map per group, which stays small
     for integer milliseconds, and is continuous with linear interpolation.
     """
-    q = distinct_queries(queries.where(F.col("response_time_ms").isNotNull()),
-                         "query_category", "response_time_ms")
+    q = distinct_queries(queries, "query_category", "response_time_ms")
     rt = F.col("response_time_ms")
     pct = F.percentile(rt, F.array(F.lit(0.5), F.lit(0.95), F.lit(0.99)))
     return (
         q.groupBy("query_category")
-        .agg(F.count(F.lit(1)).alias("latencies"), F.avg(rt).alias("avg_ms"),
+        .agg(F.count(rt).alias("latencies"), F.avg(rt).alias("avg_ms"),
              pct.alias("_p"), F.count_if(rt > 1000).alias("_slow"))
         .select("query_category", "latencies", "avg_ms",
                 F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p95_ms"),
                 F.col("_p")[2].alias("p99_ms"),
-                (F.col("_slow") / F.col("latencies")).alias("slow_share"))
+                F.try_divide("_slow", "latencies").alias("slow_share"))
         .orderBy(F.asc_nulls_last("query_category"))
     )
 

@@ -15,6 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from querylens.functions.calendar import whole_periods
+
 HOUR_MICROS = 3_600_000_000
 
 
@@ -29,7 +31,7 @@ def sequence_within(df: DataFrame, key: str, ts: str, tie: str,
     (the first row always does), also adds ``group_seq``: the running number
     of groups opened so far, which identifies each row's group.
     """
-    bucket = F.floor(F.unix_micros(F.col(ts)) / bucket_micros)
+    bucket = whole_periods(F.unix_micros(F.col(ts)), bucket_micros)
     rows = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(key, "_b").orderBy(ts, tie)
     whole = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

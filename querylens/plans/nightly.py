@@ -155,7 +155,7 @@ def run_nightly(spark: SparkSession, tables: LogTables, target: MartStore, as_of
 
     ``stop_after`` names a step (one of :data:`STEPS`), or ``<step>.staged``
     to stop between the two phases of that step's write; the run is then
-    logged as ``partial``. A failing step is logged as ``failure`` with its
+    logged as a ``failure``. A failing step is logged as ``failure`` with its
     error and re-raised.
     """
     run_id = uuid.uuid4().hex
@@ -181,10 +181,10 @@ def run_nightly(spark: SparkSession, tables: LogTables, target: MartStore, as_of
                 else:
                     upsert_device_breakdown(spark, target, stg, commit=commit)
             if stop_after in (step, f"{step}.staged"):
-                status = "partial"
+                status, error = "failure", f"stopped at {stop_after}"
                 break
     except Exception as exc:
-        log_run(spark, target, run_id, run_at, rows, elapsed(), "failure", str(exc)[:4000])
+        log_run(spark, target, run_id, run_at, rows, elapsed(), "failure", str(exc))
         raise
     return log_run(spark, target, run_id, run_at, rows, elapsed(), status, error)
 

@@ -28,6 +28,10 @@ CSV_WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+# In a file, an empty field is NULL and a quoted empty field is an empty text. The reader
+# tells them apart by a marker for NULL that no field holds.
+CSV_READ_OPTIONS = CSV_WRITE_OPTIONS | {"nullValue": "\u0000", "emptyValue": ""}
+
 
 def dashboard_datasets(queries: DataFrame, results_df: DataFrame, clicks: DataFrame,
                        users: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
@@ -76,7 +80,7 @@ def export_dashboard(spark: SparkSession, queries: DataFrame, results_df: DataFr
 
 def read_dashboard_csv(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One dashboard file read back with its declared types; empty lines are skipped."""
-    return (spark.read.schema(DASHBOARD_FILES[name]).options(**CSV_WRITE_OPTIONS)
+    return (spark.read.schema(DASHBOARD_FILES[name]).options(**CSV_READ_OPTIONS)
             .option("mode", "FAILFAST").option("multiLine", "true").csv(f"{folder}/{name}.csv")
             .dropna(how="all"))
 
@@ -86,6 +90,6 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     Declaring the schema avoids an extra pass over the files to infer it.
     """
-    reader = spark.read.options(**CSV_WRITE_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
     return reader.csv(path).dropna(how="all")

@@ -197,11 +197,15 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: Sequence[s
     if not touched:
         remove_own(spark, held)
         return ""
+    # IN and = never match NULL, which is a partition value like any other.
+    values = [t[0] for t in touched if t[0] is not None]
     if len(partition_by) == 1:
-        in_touched = F.col(partition_by[0]).isin([t[0] for t in touched])
+        in_touched = F.col(partition_by[0]).isin(values) if values else F.lit(False)
+        if len(values) < len(touched):
+            in_touched = in_touched | F.col(partition_by[0]).isNull()
     else:
         in_touched = reduce(lambda a, b: a | b, [
-            reduce(lambda x, y: x & y, [F.col(p) == F.lit(v) for p, v in zip(partition_by, t)])
+            reduce(lambda x, y: x & y, [F.col(p).eqNullSafe(F.lit(v)) for p, v in zip(partition_by, t)])
             for t in touched])
     merged = merge_rows(existing.where(in_touched), staged, keys, keep_on_match)
     run = replace_partitions(spark, table, merged, partition_by, schema, commit)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from querylens.functions.calendar import utc_date
+
 EVENT_COLUMNS = ["query_id", "kind", "submitted_us", "result_count", "response_time_ms",
                  "is_reformulation", "user_id", "session_id", "query_day", "click_id", "clicked_us"]
 
@@ -28,7 +30,7 @@ def query_click_events(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     q = queries.select(
         "query_id", F.lit("q").alias("kind"), F.unix_micros("submitted_at").alias("submitted_us"),
         "result_count", "response_time_ms", "is_reformulation", "user_id", "session_id",
-        F.floor(F.unix_micros("submitted_at") / 86_400_000_000).cast("int").alias("query_day"),
+        F.unix_date(utc_date(F.col("submitted_at"))).alias("query_day"),
         F.lit(None).cast("bigint").alias("click_id"), F.lit(None).cast("bigint").alias("clicked_us"))
     c = clicks.select(
         "query_id", F.lit("c").alias("kind"), F.lit(None).cast("bigint").alias("submitted_us"),
@@ -44,6 +46,11 @@ QUERY_STATE = ("has_query boolean, submitted_us bigint, result_count int, respon
                "click_ids array<bigint>, clicked_us array<bigint>")
 
 
+# Whole numbers. Where a batch holds query and click rows, pandas turns them into floats,
+# which the integer fields of the state do not take.
+_QUERY_NUMBERS = ("submitted_us", "result_count", "response_time_ms", "user_id", "session_id", "query_day")
+
+
 def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
 
@@ -62,14 +69,11 @@ def _fold(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> tuple[dict, dict,
         qrows = pdf[pdf["kind"] == "q"]
         if len(qrows) and not cur["has_query"]:
             first = qrows.iloc[0]
-            cur.update(has_query=True, submitted_us=_none(first["submitted_us"]),
-                       result_count=_none(first["result_count"]),
-                       response_time_ms=_none(first["response_time_ms"]),
-                       is_reformulation=_none(first["is_reformulation"]),
-                       user_id=_none(first["user_id"]), session_id=_none(first["session_id"]),
-                       query_day=_none(first["query_day"]))
+            reformulation = _none(first["is_reformulation"])
+            cur.update({c: _int(_none(first[c])) for c in _QUERY_NUMBERS}, has_query=True,
+                       is_reformulation=None if reformulation is None else bool(reformulation))
         for cid, cus in pdf.loc[pdf["kind"] == "c", ["click_id", "clicked_us"]].itertuples(index=False):
-            cur["clicks"].setdefault(int(cid), _none(cus))
+            cur["clicks"].setdefault(int(cid), _int(_none(cus)))
     ids = sorted(cur["clicks"])
     state.update((cur["has_query"], cur["submitted_us"], cur["result_count"],
                   cur["response_time_ms"], cur["is_reformulation"], cur["user_id"],

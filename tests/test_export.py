@@ -29,3 +29,9 @@ def test_export_round_trip(spark, scratch):
     assert '"a,b ""c""\nd"' in raw
     kpis = dashboard_files.read_dashboard_csv(spark, out, "data_kpis").first()
     assert str(kpis["overall_ctr"]) == "75.0"
+
+
+def test_blank_text_and_null_stay_apart(spark, scratch):
+    rows = [("", 1), (None, 2), ('a "b"\nc', 3), (" ", 4)]
+    dashboard_files.write_csv_file(spark, spark.createDataFrame(rows, "t string, n int"), f"{scratch}/x.csv")
+    assert [tuple(r) for r in dashboard_files.read_csv(spark, f"{scratch}/x.csv", "t string, n int").collect()] == rows

@@ -51,13 +51,16 @@ def test_normalize_text_matches_python(spark):
     assert [r[0] for r in again.collect()] == got
 
 
-def test_word_count_matches_python(spark):
+def test_word_count_splits_at_unicode_white_space(spark):
     texts = ["a b  c", "", "   ", None, "one", "tab\tsep　wide", "x\x1cy"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(word_count(F.col("t"))).collect()]
-    want = [None if t is None else len("".join(" " if ch in _EDGE else ch for ch in t).split())
-            for t in texts]
-    assert got == want
+    assert got == [3, 0, 0, None, 1, 3, 1]
+
+
+def test_dates_are_exact_in_the_far_future(spark):
+    late = "timestamp_micros(unix_micros(TIMESTAMP '2300-01-01 00:00:00+00:00') + 86399999999)"
+    assert spark.range(1).select(utc_date(F.expr(late)).cast("string")).first()[0] == "2300-01-01"
 
 
 def test_calendar_keys_ignore_session_zone(spark):

@@ -48,7 +48,7 @@ def test_restart_after_stop_equals_one_run(spark, scratch, log, stop):
     nightly.run_nightly(spark, log, clean, RUN_DATE)
     stopped = nightly.MartStore(f"{scratch}/stopped")
     first = nightly.run_nightly(spark, log, stopped, RUN_DATE, stop_after=stop).first()
-    assert first["status"] == "partial"
+    assert first["status"] == "failure"
     assert nightly.run_nightly(spark, log, stopped, RUN_DATE).first()["status"] == "success"
     assert _marts(spark, clean) == _marts(spark, stopped)
 

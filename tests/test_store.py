@@ -47,3 +47,12 @@ def test_staged_write_is_committed_by_the_next_writer(spark, scratch):
     assert store.recover(spark, path, SCHEMA)
     assert _table(spark, path) == [(D1, "a", 9, 9), (D2, "b", 2, 2)]
     assert store.recover(spark, path, SCHEMA) == []
+
+
+def test_rows_of_a_null_partition_survive(spark, scratch):
+    path = f"{scratch}/t"
+    store.replace_partitions(spark, path, spark.createDataFrame([(None, "a", 1, 1), (D1, "b", 2, 2)], SCHEMA), ["day"], SCHEMA)
+    updates = spark.createDataFrame([(None, "c", 3, 3), (D2, "d", 4, 4)], SCHEMA)
+    store.upsert(spark, path, updates, ["day", "k"], ["day"], SCHEMA)
+    got = {tuple(r) for r in spark.read.schema(SCHEMA).parquet(path).select("day", "k", "v", "w").collect()}
+    assert got == {(None, "a", 1, 1), (None, "c", 3, 3), (D1, "b", 2, 2), (D2, "d", 4, 4)}

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from querylens import schemas
 from querylens.operators import behaviour, derive
 from querylens.sources import LogTables
 from querylens.streaming import live
+from querylens.streaming.state import PROMPT_WINDOW_US, attribution_rows
 
 
 def _split(spark, src, dest, name, parts):
@@ -51,3 +53,26 @@ def test_restart_gives_batch_results(spark, sf0001, scratch):
     assert k["total_queries"] == t.queries.select("query_id").distinct().count()
     want = sorted(map(tuple, derive.sessionize_queries(t.queries).collect()))
     assert sorted(map(tuple, sessions.collect())) == want
+
+
+class _State:
+    """The part of a group's state that the fold uses."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_numbers_stay_whole_when_a_query_and_its_clicks_arrive_apart():
+    # pandas turns the whole numbers of a batch with gaps into floats.
+    batch = pd.DataFrame({
+        "query_id": [1, 1], "kind": ["q", "c"], "submitted_us": [5.0, None], "result_count": [3.0, None],
+        "response_time_ms": [None, None], "is_reformulation": [False, None], "user_id": [7.0, None],
+        "session_id": [8.0, None], "query_day": [19_000.0, None], "click_id": [None, 10.0], "clicked_us": [None, 6.0]})
+    late = batch.iloc[1:].assign(click_id=11.0, clicked_us=PROMPT_WINDOW_US + 6.0)
+    held = _State()
+    list(attribution_rows((1,), iter([batch]), held))
+    assert all(isinstance(v, int) for v in (held.get[1], held.get[2], held.get[5], held.get[6], held.get[7]))
+    (row,) = attribution_rows((1,), iter([late]), held)
+    assert row.values.tolist() == [[1, 1, 1, 6]]
