@@ -127,7 +127,7 @@ class SpanHasher:
     @classmethod
     def _reserve(cls, size: int) -> None:
         if len(cls._powers) < size:
-            size = max(size, STEP_BYTES + 1)
+            size = max(size, 2 * len(cls._powers))
             for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
                 table = np.full(size, base, np.uint64)
                 table[0] = 1
