@@ -7,7 +7,7 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,18 +22,24 @@ MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 # Costs are whole numbers, so that equally good paths compare as equal.
 UNIT = 1_000_000
-# Segments whose lattices a task remembers at a time.
+# Words whose segments a task remembers at a time, before those of the next texts are added.
 _REMEMBERED = 200_000
+# Longer words are segmented one by one.
+_LONG_WORD = 64
+_NEVER = 1 << 60
 _SEGMENT = re.compile(" *[^ \n]+| +|\n")
 
 
 class Segment(NamedTuple):
-    """The best segmentation of one word with the blanks before it, and how much worse the second best is."""
+    """The best segmentation of one word with the blanks before it, how much worse the second best is,
+    and whether the pieces spell the word.
+    """
 
     text: str
     pieces: array
     cost: int
     gap: float
+    exact: bool
 
 
 class PieceModel:
@@ -65,6 +71,13 @@ class PieceModel:
         for piece in list(self.costs):
             for end in range(1, len(piece)):
                 self.costs.setdefault(piece[:end], ())
+        self._single = {piece for piece, entry in self.costs.items() if len(piece) == 1 and entry}
+        # The same pieces as a tree for many words at once: from a beginning and one more character to the next.
+        numbers = {"": 0} | {piece: k for k, piece in enumerate(self.costs, 1)}
+        steps = sorted((numbers[piece[:-1]] << 21 | ord(piece[-1]), k) for piece, k in numbers.items() if piece)
+        self._steps, self._next = np.array(steps, np.int64).T.copy()
+        self._ids = np.array([-1, *(entry[1][0] if entry else -1 for entry in self.costs.values())], np.int32)
+        self._paid = np.array([0, *(entry[0] if entry else 0 for entry in self.costs.values())], np.int64)
 
     def _lattice(self, text: str) -> tuple[list[list[tuple[int, int, tuple[int, ...]]]], list[int]]:
         """The pieces that end at every position, and the lowest cost from the start to there."""
@@ -106,7 +119,69 @@ class PieceModel:
                     behind[begin] = cost + rest
                 if ids is not best and ahead[begin] + cost + rest < second:
                     second = ahead[begin] + cost + rest
-        return Segment(text, array("i", [k for end in reversed(on_path) for k in on_path[end]]), ahead[-1], second - ahead[-1])
+        pieces = array("i", [k for end in reversed(on_path) for k in on_path[end]])
+        return Segment(text, pieces, ahead[-1], second - ahead[-1], self._spelt(pieces) == text)
+
+    def segment_all(self, words: list[str]) -> Iterator[Segment]:
+        """What :meth:`segment` returns for each of ``words``, in any order.
+
+        The lattices of all words are built and searched together, one character further at
+        a time. Very long words and those with characters that have no piece go one by one.
+        """
+        plain = [word for word in words if len(word) <= _LONG_WORD and self._single.issuperset(word)]
+        if len(plain) < len(words):
+            yield from map(self.segment, set(words).difference(plain))
+        if not plain:
+            return
+        # Every word is followed by one character without a piece, whose place stands for the word's end.
+        chars = np.frombuffer(("\0".join(plain) + "\0").encode("utf-32-le"), np.uint32).astype(np.int64)
+        sizes = np.fromiter(map(len, plain), np.int64, len(plain))
+        ends = np.cumsum(sizes + 1) - 1
+        word = np.repeat(np.arange(len(plain)), sizes + 1)
+        offset = np.arange(len(chars)) - (ends - sizes)[word]
+
+        begin, end, node = self._edges(chars)
+        cost = self._paid[node]
+        ahead, via = np.where(offset == 0, 0, _NEVER), np.zeros(len(chars), np.int64)
+        for edges in _by_step(offset[begin]):
+            total = ahead[begin[edges]] + cost[edges]
+            better = total < ahead[end[edges]]
+            edges = edges[better]
+            ahead[end[edges]], via[end[edges]] = total[better], edges
+        behind = np.full(len(chars), _NEVER)
+        behind[ends] = 0
+        for edges in reversed(_by_step(offset[end])):
+            behind[begin[edges]] = np.minimum(behind[begin[edges]], cost[edges] + behind[end[edges]])
+
+        on_path, at = np.zeros(len(begin), bool), ends
+        while len(at):
+            on_path[via[at]] = True
+            at = begin[via[at]]
+            at = at[offset[at] > 0]
+        second = np.full(len(plain), _NEVER)
+        np.minimum.at(second, word[begin[~on_path]], (ahead[begin] + cost + behind[end])[~on_path])
+        gaps = np.where(second < _NEVER, second - ahead[ends], np.inf).tolist()
+        path = np.flatnonzero(on_path)
+        path = path[np.argsort(begin[path])]
+        pieces = array("i", self._ids[node[path]].tobytes())
+        until = np.cumsum(np.bincount(word[begin[path]], minlength=len(plain))).tolist()
+        exact = self._spelt(pieces) == "".join(plain)
+        for text, start, stop, paid, gap in zip(plain, [0, *until], until, ahead[ends].tolist(), gaps):
+            own = pieces[start:stop]
+            yield Segment(text, own, paid, gap, exact or self._spelt(own) == text)
+
+    def _edges(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in ``chars``: where they begin and end, and their numbers in the tree."""
+        begin = at = np.arange(len(chars))
+        node, found = np.zeros(len(chars), np.int64), []
+        while len(begin):
+            step = node << 21 | chars[at]
+            place = np.minimum(np.searchsorted(self._steps, step), len(self._steps) - 1)
+            known = self._steps[place] == step
+            begin, at, node = begin[known], at[known] + 1, self._next[place[known]]
+            whole = self._ids[node] >= 0
+            found.append((begin[whole], at[whole], node[whole]))
+        return tuple(map(np.concatenate, zip(*found)))
 
     def nbest(self, text: str, best: int) -> list[tuple[int, tuple[int, ...]]]:
         """The ``best`` cheapest paths through the lattice of ``text``: cost and piece ids.
@@ -133,7 +208,15 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of pieces, without the blank that encoding put before it."""
-        return b"".join(map(self.surface.__getitem__, ids))[1:].decode("utf-8", "replace")
+        return self._spelt(ids)[1:]
+
+    def _spelt(self, ids: Sequence[int]) -> str:
+        return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
+
+
+def _by_step(offsets: np.ndarray) -> list[np.ndarray]:
+    """The places of each value in ``offsets`` (at most _LONG_WORD), from the smallest value on."""
+    return np.split(np.argsort(offsets.astype(np.uint8), kind="stable"), np.cumsum(np.bincount(offsets))[:-1])
 
 
 def _alternatives(segments: list[Segment], best: int, nbest) -> list[tuple[int, tuple[tuple[int, tuple[int, ...]], ...]]]:
@@ -176,14 +259,15 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST, id_column: str =
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 flat, ends, scores, others, same = array("i"), [0], [], [], []
-                for text in part.column("text").to_pylist():
-                    segments = []
-                    for word in _SEGMENT.findall(f" {text}") if text else ():
-                        if (segment := known.get(word)) is None:
-                            if len(known) >= _REMEMBERED:
-                                known.clear()
-                            segment = known[word] = pieces.segment(word)
-                        segments.append(segment)
+                texts = part.column("text").to_pylist()
+                split = [_SEGMENT.findall(f" {text}") if text else [] for text in texts]
+                if len(known) >= _REMEMBERED:
+                    known.clear()
+                new = set().union(*split).difference(known)
+                known.update((segment.text, segment) for segment in pieces.segment_all(list(new)))
+                for text, words in zip(texts, split):
+                    segments = [known[word] for word in words]
+                    for segment in segments:
                         flat.extend(segment.pieces)
                     total = sum([s.cost for s in segments])
                     starts = np.cumsum([0, *[len(s.pieces) for s in segments]])
@@ -191,7 +275,7 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST, id_column: str =
                     others.append([{"score": -(total + extra) / UNIT, "changes": [
                         {"at": int(starts[k]), "n": len(segments[k].pieces), "ids": ids} for k, ids in sorted(changes)]}
                         for extra, changes in _alternatives(segments, best, nbest)[1:]])
-                    same.append(pieces.decode(flat[ends[-1]:]) == (text or ""))
+                    same.append(all([s.exact for s in segments]) and "".join(words)[1:] == (text or ""))
                     ends.append(len(flat))
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
                 yield pa.RecordBatch.from_arrays(

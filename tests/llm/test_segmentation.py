@@ -39,6 +39,16 @@ def test_best_paths_match_all_segmentations():
         assert first.gap == (wanted[1] - wanted[0] if len(wanted) > 1 else float("inf"))
 
 
+def test_many_words_at_once_are_cut_like_single_ones():
+    with open(MODEL, "rb") as file:
+        model = PieceModel(file.read())
+    words = [" the", "a", "\n", "   ", " interesting", "aaaaaaaa", " naïve", "漢字", " 🦉x", "\0", " a\0b", "x" * 64, "x" * 65, " y" * 90]
+    found = {segment.text: segment for segment in model.segment_all(words)}
+    assert found == {word: model.segment(word) for word in words}
+    assert all(segment.exact for segment in found.values())
+    assert list(model.segment_all([])) == []
+
+
 def test_texts_come_back_exactly(spark):
     texts = ODD_TEXTS + [" leading", "trailing ", "a▁b", "two  blanks\n\n", "naïve café 漢字"]
     encoded = encode(table(spark, texts), MODEL).cache()
