@@ -22,8 +22,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 # Costs are whole numbers, so that equally good paths compare as equal.
 UNIT = 1_000_000
-# Words whose segments a task remembers at a time, before those of the next texts are added.
-_REMEMBERED = 200_000
+# Words whose segments a Python process remembers, before those of the next texts are added.
+_REMEMBERED = 400_000
 # Longer words are segmented one by one.
 _LONG_WORD = 64
 _NEVER = 1 << 60
@@ -71,6 +71,7 @@ class PieceModel:
         for piece in list(self.costs):
             for end in range(1, len(piece)):
                 self.costs.setdefault(piece[:end], ())
+        self.known: dict[str, Segment] = {}
         self._single = {piece for piece, entry in self.costs.items() if len(piece) == 1 and entry}
         # The same pieces as a tree for many words at once: from a beginning and one more character to the next.
         numbers = {"": 0} | {piece: k for k, piece in enumerate(self.costs, 1)}
@@ -214,6 +215,12 @@ class PieceModel:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _loaded(model: bytes) -> PieceModel:
+    """The model, built once in every Python process and kept with its words for later tasks."""
+    return PieceModel(model)
+
+
 def _by_step(offsets: np.ndarray) -> list[np.ndarray]:
     """The places of each value in ``offsets`` (at most _LONG_WORD), from the smallest value on."""
     return np.split(np.argsort(offsets.astype(np.uint8), kind="stable"), np.cumsum(np.bincount(offsets))[:-1])
@@ -253,7 +260,8 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST, id_column: str =
     other = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, known = PieceModel(model.value), {}
+        pieces = _loaded(model.value)
+        known = pieces.known
         nbest = lru_cache(20_000)(lambda text: pieces.nbest(text, best))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -261,14 +269,14 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST, id_column: str =
                 flat, ends, scores, others, same = array("i"), [0], [], [], []
                 texts = part.column("text").to_pylist()
                 split = [_SEGMENT.findall(f" {text}") if text else [] for text in texts]
+                distinct = set().union(*split)
                 if len(known) >= _REMEMBERED:
-                    known.clear()
-                new = set().union(*split).difference(known)
-                known.update((segment.text, segment) for segment in pieces.segment_all(list(new)))
+                    for word in known.keys() - distinct:
+                        del known[word]
+                known.update((segment.text, segment) for segment in pieces.segment_all(list(distinct.difference(known))))
                 for text, words in zip(texts, split):
                     segments = [known[word] for word in words]
-                    for segment in segments:
-                        flat.extend(segment.pieces)
+                    flat.frombytes(b"".join([s.pieces for s in segments]))
                     total = sum([s.cost for s in segments])
                     starts = np.cumsum([0, *[len(s.pieces) for s in segments]])
                     scores.append(-total / UNIT)
