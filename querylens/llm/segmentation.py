@@ -9,6 +9,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -233,7 +234,7 @@ def _alternatives(segments: list[Segment], best: int, nbest) -> list[tuple[int,
     are always such choices among the N - 1 segments with the smallest gaps.
     """
     totals: list[tuple[int, tuple]] = [(0, ())]
-    for k in heapq.nsmallest(best - 1, range(len(segments)), key=[s.gap for s in segments].__getitem__):
+    for k in np.argsort([s.gap for s in segments], kind="stable")[:best - 1].tolist():
         segment = segments[k]
         options = [(0, ()), *((cost - segment.cost, ((k, ids),)) for cost, ids in nbest(segment.text)
                               if ids != tuple(segment.pieces))]
@@ -276,14 +277,15 @@ def encode(docs: DataFrame, model_file: str, best: int = BEST, id_column: str =
                 known.update((segment.text, segment) for segment in pieces.segment_all(list(distinct.difference(known))))
                 for text, words in zip(texts, split):
                     segments = [known[word] for word in words]
-                    flat.frombytes(b"".join([s.pieces for s in segments]))
-                    total = sum([s.cost for s in segments])
-                    starts = np.cumsum([0, *[len(s.pieces) for s in segments]])
+                    _, cut, costs, _, exact = zip(*segments) if segments else [()] * 5
+                    flat.frombytes(b"".join(cut))
+                    total = sum(costs)
+                    starts = list(accumulate(map(len, cut), initial=0))
                     scores.append(-total / UNIT)
                     others.append([{"score": -(total + extra) / UNIT, "changes": [
-                        {"at": int(starts[k]), "n": len(segments[k].pieces), "ids": ids} for k, ids in sorted(changes)]}
+                        {"at": starts[k], "n": len(cut[k]), "ids": ids} for k, ids in sorted(changes)]}
                         for extra, changes in _alternatives(segments, best, nbest)[1:]])
-                    same.append(all([s.exact for s in segments]) and "".join(words)[1:] == (text or ""))
+                    same.append(all(exact) and "".join(words)[1:] == (text or ""))
                     ends.append(len(flat))
                 ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
                 yield pa.RecordBatch.from_arrays(
