@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from querylens.operators.common import distinct_queries, materialize, materialize_counted
 from querylens.session import checkpoint_root
 
-# Upper bound on rounds: enough for chains of 2**62 links.
-MAX_ROUNDS = 64
-
 
 def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
     """Pointer jumping over ``(query_id, parent_query_id)``.
@@ -54,9 +51,7 @@ def _resolve(nodes: DataFrame, with_path: bool) -> DataFrame:
     pending, waiting, _ = materialize_counted(pending.withColumn("_all", F.lit(True)), "_all", "chains")
     pending = pending.drop("_all")
 
-    for _ in range(MAX_ROUNDS):
-        if waiting == 0:
-            break
+    while waiting:
         r = resolved.select(F.col("query_id").alias("ptr"), F.col("root_query_id").alias("_root"),
                             F.col("chain_depth").alias("_depth"), F.col("path").alias("_path"),
                             F.col("reached").alias("_reached"))

@@ -89,31 +89,3 @@ def materialize_counted(df: DataFrame, flag: str, purpose: str = "state") -> tup
     stored = materialize(observed, purpose)
     counts = seen.get
     return stored, int(counts.get("rows", 0)), int(counts.get("flagged", 0))
-
-
-def join_splitting_hot_keys(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                            min_share: float = 0.001, max_dim_rows: int = 100_000) -> DataFrame:
-    """Join ``fact`` to ``dim`` on ``key``, sending keys that hold a large share of ``fact`` by broadcast.
-
-    A dimension of at most ``max_dim_rows`` rows is broadcast whole. For a
-    larger one, keys with at least ``min_share`` of the fact rows are hot; there are at
-    most ``1 / min_share`` of them, so their dimension rows form a set of
-    proven small size (checked against ``max_dim_rows`` before it is
-    broadcast). Hot fact rows are joined to that set without a shuffle, so a
-    key holding a third of all rows never lands in one task; all other rows
-    take an ordinary shuffle join. The result equals ``fact.join(dim, key, how)``
-    for ``how`` in ``inner`` and ``left``.
-    """
-    if row_count_at_most(dim, max_dim_rows):
-        # The whole dimension is within the bound: broadcast it and no key can skew.
-        return fact.join(F.broadcast(dim), key, how)
-    total = fact.select(F.count(F.lit(1))).scalar()
-    hot = (fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") >= F.lit(min_share) * total).select(key))
-    hot = F.broadcast(hot)
-    hot_dim = dim.join(hot, key, "left_semi")
-    if not row_count_at_most(hot_dim, max_dim_rows):
-        return fact.join(dim, key, how)
-    hot_part = fact.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, how)
-    cold_part = fact.join(hot, key, "left_anti").join(dim.join(hot, key, "left_anti"), key, how)
-    return hot_part.unionByName(cold_part)

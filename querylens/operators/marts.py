@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from querylens.functions import month_start, rounded_ratio, utc_date, week_start
 from querylens.operators.clicks import click_rollup
-from querylens.operators.common import distinct_queries, join_splitting_hot_keys, top_k_per_group
+from querylens.operators.common import distinct_queries, top_k_per_group
 
 QUERY_COLUMNS = ["query_id", "session_id", "user_id", "query_text_normalized", "submitted_at",
                  "result_count", "response_time_ms", "is_reformulation", "query_category",
@@ -38,9 +38,8 @@ def stage_query_events(queries: DataFrame, sessions: DataFrame, users: DataFrame
     that partitioning. Only a narrow ``(query_id, session_id, user_id)``
     projection travels through the session and user joins, which grow with
     the log and are shuffled (or broadcast when the optimizer measures them
-    small). Heavy accounts are joined to their user rows by broadcast of a
-    size-checked set (:func:`join_splitting_hot_keys`), so one account's
-    queries are spread over all tasks.
+    small). Adaptive execution splits the partition of a heavy account, as
+    the rows are dealt out anew right after the join.
     Repeated deliveries are removed from the enriched keys inside the
     query-id partitioning that the join back to the wide rows needs anyway.
     """
@@ -48,7 +47,7 @@ def stage_query_events(queries: DataFrame, sessions: DataFrame, users: DataFrame
     s = sessions.select("session_id", "platform", "session_source")
     u = users.select("user_id", "country_code", "device_type", "user_type")
     with_session = queries.select("query_id", "session_id", "user_id").join(s, "session_id")
-    attributes = (join_splitting_hot_keys(with_session, u, "user_id")
+    attributes = (with_session.join(u, "user_id")
                   .drop("session_id", "user_id")
                   .repartition("query_id").distinct())
     joined = q.join(click_rollup(clicks), "query_id", "left").join(attributes, "query_id")

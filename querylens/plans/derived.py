@@ -65,12 +65,19 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return derive.surrogate_keys(LogTables(spark, root).queries)
 
 
-def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of the log's key, not-null, value and reference rules."""
+def check_constraints(spark: SparkSession, root: str, severities: dict[str, str] | None = None) -> DataFrame:
+    """Violation counts of the log's key, not-null, value and reference rules.
+
+    ``severities`` maps rules to ``"fail"``, ``"warn"`` or ``"ignore"``; a violated rule
+    without an entry is a warning, and one set to fail stops the job.
+    """
     t = LogTables(spark, root)
     tables = {name: t.read(name) for name in
               ("users", "sessions", "queries", "search_results", "click_events")}
-    return quality.check_constraints(tables)
+    counts = quality.check_constraints(tables)
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    quality.enforce(counts, severities or {})
+    return counts
 
 
 def zero_result_spikes(spark: SparkSession, root: str) -> DataFrame:

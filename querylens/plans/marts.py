@@ -8,6 +8,8 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from querylens import schemas
@@ -45,7 +47,8 @@ def daily_summary_upsert(spark: SparkSession, root: str) -> DataFrame:
 def top_queries_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the trailing-week top 1000 texts into the prior top-queries mart."""
     tables, target = _setup(spark, root, "top-queries")
-    nightly.build_staging(spark, tables, target)
+    window_start = NIGHTLY_RUN_DATE - dt.timedelta(days=nightly.TOP_QUERIES_DAYS)
+    nightly.build_staging(spark, tables, target, since=window_start)
     nightly.upsert_top_queries(spark, target, nightly.read_staging(spark, target),
                                NIGHTLY_RUN_DATE)
     return nightly.read_mart(spark, target.top_queries, schemas.TOP_QUERIES)
@@ -99,9 +102,9 @@ def rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly rollup of the staged log."""
-    tables, target = _setup(spark, root, "monthly", seed=False)
-    nightly.build_staging(spark, tables, target)
-    return mart_ops.monthly_summary(nightly.read_staging(spark, target))
+    """Monthly rollup of the enriched log, which is not stored for it."""
+    t = LogTables(spark, root)
+    return mart_ops.monthly_summary(
+        mart_ops.stage_query_events(t.queries, t.sessions, t.users, t.click_events))
 
 

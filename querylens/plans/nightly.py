@@ -35,9 +35,11 @@ DEVICE_BREAKDOWN_BY_MONTH = StructType(schemas.DEVICE_BREAKDOWN.fields + [_MONTH
 
 def _by_month(df: DataFrame) -> DataFrame:
     return df.withColumn("summary_month", F.trunc(F.col("summary_date"), "month"))
-STEPS = ("staging", "daily_summary", "top_queries", "device_breakdown")
 
 
+STEPS = ("staging", "daily_summary", "top_queries", "device_breakdown")
+TOP_QUERIES_DAYS = 7
+
 
 @dataclass(frozen=True)
 class MartStore:
@@ -77,11 +79,11 @@ def _cast_to(df: DataFrame, schema) -> DataFrame:
 def seed_marts(spark: SparkSession, target: MartStore, summary_prior: DataFrame | None = None,
                top_queries_prior: DataFrame | None = None) -> None:
     """Load existing mart contents into an empty store (no-op for marts already stored)."""
-    if summary_prior is not None and not store.exists(spark, target.daily_summary):
+    if summary_prior is not None and not store.has_rows_or_pending(spark, target.daily_summary):
         store.replace_partitions(spark, target.daily_summary,
                                  _by_month(_cast_to(summary_prior, schemas.DAILY_SUMMARY)),
                                  ["summary_month"], DAILY_SUMMARY_BY_MONTH, direct_if_new=False)
-    if top_queries_prior is not None and not store.exists(spark, target.top_queries):
+    if top_queries_prior is not None and not store.has_rows_or_pending(spark, target.top_queries):
         store.replace_partitions(spark, target.top_queries,
                                  _cast_to(top_queries_prior.dropDuplicates(
                                      ["query_text_normalized", "window_start"]), schemas.TOP_QUERIES),
@@ -126,7 +128,7 @@ def upsert_daily_summary(spark: SparkSession, target: MartStore, stg: DataFrame,
 
 
 def upsert_top_queries(spark: SparkSession, target: MartStore, stg: DataFrame, as_of: dt.date,
-                       days: int = 7, k: int = 1000, commit: bool = True) -> None:
+                       days: int = TOP_QUERIES_DAYS, k: int = 1000, commit: bool = True) -> None:
     window_start = as_of - dt.timedelta(days=days)
     top = marts.top_queries_window(stg, window_start, as_of, k)
     store.upsert(spark, target.top_queries, top, ["query_text_normalized", "window_start"],
@@ -150,9 +152,11 @@ def log_run(spark: SparkSession, target: MartStore, run_id: str, run_at: dt.date
 
 
 def run_nightly(spark: SparkSession, tables: LogTables, target: MartStore, as_of: dt.date,
-                stop_after: str | None = None) -> DataFrame:
+                stop_after: str | None = None, since: dt.date | None = None) -> DataFrame:
     """Run the nightly job and return its audit row.
 
+    With ``since``, only the dates from then on are recomputed in the daily marts; the log is
+    read from then or from the start of the top-queries window, whichever is earlier.
     ``stop_after`` names a step (one of :data:`STEPS`), or ``<step>.staged``
     to stop between the two phases of that step's write; the run is then
     logged as a ``failure``. A failing step is logged as ``failure`` with its
@@ -163,6 +167,8 @@ def run_nightly(spark: SparkSession, tables: LogTables, target: MartStore, as_of
     started = time.monotonic()
     rows = 0
     status, error = "success", None
+    window_start = as_of - dt.timedelta(days=TOP_QUERIES_DAYS)
+    first_read = min(since, window_start) if since else None
 
     def elapsed() -> int:
         return max(0, int((time.monotonic() - started) * 1000))
@@ -171,9 +177,9 @@ def run_nightly(spark: SparkSession, tables: LogTables, target: MartStore, as_of
         for step in STEPS:
             commit = stop_after != f"{step}.staged"
             if step == "staging":
-                rows = build_staging(spark, tables, target, commit=commit)
+                rows = build_staging(spark, tables, target, since=first_read, commit=commit)
             else:
-                stg = read_staging(spark, target)
+                stg = read_staging(spark, target, since=window_start if step == "top_queries" else since)
                 if step == "daily_summary":
                     upsert_daily_summary(spark, target, stg, commit=commit)
                 elif step == "top_queries":

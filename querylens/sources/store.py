@@ -58,6 +58,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def has_rows_or_pending(spark: SparkSession, table: str) -> bool:
+    """Whether a write to the partitioned ``table`` has been committed or will be by :func:`recover`.
+
+    A write that was stopped while it was staged leaves the table's folder, but neither.
+    """
+    return (any(not name.startswith(("_", ".")) for name in list_names(spark, table))
+            or bool(list_names(spark, f"{table}/_pending")))
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing is stored there yet."""
     if not exists(spark, path):

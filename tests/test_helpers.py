@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from querylens.operators import quality, timeseries
 from querylens.sources import dashboard_files, ingest, store
@@ -81,17 +82,19 @@ def test_scale_settings_size_partitions():
     assert scale_settings(10)["spark.sql.shuffle.partitions"] == "200"
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    from querylens.operators.common import join_splitting_hot_keys
-    # One key holds a third of the rows; one fact key has no dimension row; one is NULL.
-    fact = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50 + 2) for i in range(3000)]
-                                 + [(5000, 999), (5001, None)], "id long, k long")
-    dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 60)], "k long, v string")
-    for how in ("inner", "left"):
-        got = sorted(map(tuple, join_splitting_hot_keys(fact, dim, "k", how, min_share=0.1,
-                                                        max_dim_rows=10)
-                         .select("id", "k", "v").collect()), key=repr)
-        want = sorted(map(tuple, fact.join(dim, "k", how).select("id", "k", "v").collect()), key=repr)
-        assert got == want
-    plan = join_splitting_hot_keys(fact, dim, "k", min_share=0.1, max_dim_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_staging_plan_does_not_depend_on_the_number_of_users(spark):
+    from querylens.operators.marts import stage_query_events
+    t = fixture.frames(spark)
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in t["users"].schema if f.name != "user_id"]
+    many_users = spark.range(200_000).select(F.col("id").alias("user_id"), *blank)
+    for users in (t["users"], many_users):
+        staged = stage_query_events(t["queries"], t["sessions"], users, t["click_events"])
+        assert staged._jdf.queryExecution().optimizedPlan().toString().count("Join") == 4
+
+
+def test_configured_rule_stops_the_check(spark, scratch):
+    from querylens.plans import derived
+    root = fixture.write_fixture(spark, f"{scratch}/log")
+    assert derived.check_constraints(spark, root).count() == 15
+    with pytest.raises(quality.ConstraintViolation, match="click_events_user_id_not_null: 6"):
+        derived.check_constraints(spark, root, {"click_events_user_id_not_null": "fail"})

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from querylens import schemas
 from querylens.plans import nightly
@@ -72,3 +73,23 @@ def test_incremental_refresh_equals_full_on_later_days(spark, scratch, log):
     p = {r["summary_date"]: tuple(r) for r in nightly.read_mart(spark, part.daily_summary, schemas.DAILY_SUMMARY).collect()}
     assert set(p) == {dt.date(2024, 1, 7), dt.date(2024, 1, 8)}
     assert all(p[k] == f[k] for k in p)
+
+
+def test_run_from_a_start_date_equals_full_run(spark, scratch, log):
+    full = nightly.MartStore(f"{scratch}/full-run")
+    nightly.run_nightly(spark, log, full, RUN_DATE)
+    wanted = _marts(spark, full)
+    assert nightly.run_nightly(spark, log, full, RUN_DATE, since=RUN_DATE).first()["status"] == "success"
+    assert _marts(spark, full) == wanted
+
+
+def test_seeding_stopped_while_staging_starts_again(spark, scratch):
+    target = nightly.MartStore(f"{scratch}/seeded")
+    # What a stop in the middle of the staged write leaves behind.
+    spark.range(1).write.parquet(f"{target.daily_summary}/_staging/stopped")
+    prior = spark.createDataFrame([(dt.date(2023, 11, 5),)], "summary_date date")
+    for field in schemas.DAILY_SUMMARY.fields[1:]:
+        prior = prior.withColumn(field.name, F.lit(1).cast(field.dataType))
+    for _ in range(2):
+        nightly.seed_marts(spark, target, summary_prior=prior)
+        assert nightly.read_mart(spark, target.daily_summary, schemas.DAILY_SUMMARY).count() == 1
