@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import HashFilter, read_table, stored, with_defaults, without_rejected
+from querylens.llm.tables import HashFilter, kept_rows, read_table, stored, with_defaults
 
 
 def content_hash(text: bytes) -> bytes:
@@ -86,4 +86,4 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that stay when of every group of equal texts one is kept."""
-    return without_rejected(docs, exact_copies(docs))
+    return kept_rows(docs, exact_copies)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import read_table, stored, with_defaults, without_rejected
+from querylens.llm.tables import kept_rows, read_table, stored, with_defaults
 
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -175,4 +175,4 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that the rules keep."""
-    return without_rejected(docs, judge_quality(docs))
+    return kept_rows(docs, judge_quality)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import HashFilter, read_table, stored, with_defaults, without_rejected
+from querylens.llm.tables import HashFilter, kept_rows, read_table, stored, with_defaults
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -269,4 +269,4 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that stay when one of every group of near-copies is kept."""
-    return without_rejected(docs, similar_texts(docs).withColumn("kept", F.col("class_id") == F.col("doc_id")))
+    return kept_rows(docs, lambda rows: similar_texts(rows).withColumn("kept", F.col("class_id") == F.col("doc_id")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -33,14 +35,18 @@ def with_defaults(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
-def without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``verdicts`` (doc_id, kept) rejects.
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, each judged for itself.
 
-    Rows that share an id, or have none, stay together if any of them is kept.
+    ``judge`` gets the columns doc_id and text and returns doc_id and kept. There, doc_id
+    is the row's own key: its id and then a number. So keys are in the order of the ids,
+    and rows that share an id or have none are told apart.
     """
-    rejected = (verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("NOT kept")
-                .select(F.col("doc_id").alias("rejected_id")))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    # Stored, so that a row keeps its number however often it is read.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "rows")
+    verdicts = judge(rows.select(F.struct("doc.doc_id", "number").alias("doc_id"), F.col("doc.text").alias("text")))
+    rejected = verdicts.where("NOT kept").select("doc_id.number")
+    return rows.join(rejected, "number", "left_anti").select("doc.*")
 
 
 class HashFilter:

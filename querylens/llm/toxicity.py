@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import fold, read_table, stored, with_defaults, without_rejected
+from querylens.llm.tables import fold, read_table, stored, with_defaults
 
 BUCKETS = 1 << 20
 # A piece of a word is its first 3 to 10 bytes, or all of it.
@@ -153,6 +154,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return index, fit_nnpu(row, flat["feature"], flat["value"], *kinds, prior=min(float(prior), 0.99))
 
 
+def _broadcast_fit(docs: DataFrame, labels: DataFrame) -> Broadcast:
+    labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    return docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+
+
+def _chances(texts: textbytes.Texts, index: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The probability that each text is toxic."""
+    row, feature, value = _values(texts, index)
+    margin = np.bincount(row, weights[feature] * value, minlength=len(texts)) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """The probability that each document is toxic: columns doc_id, score and predicted.
@@ -163,23 +177,28 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """
     rows = with_defaults(docs, doc_id=id_column, text=text_column)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    model = docs.sparkSession.sparkContext.broadcast(fit(rows, labels))
+    model = _broadcast_fit(rows, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, weights = model.value
         for batch, texts in textbytes.steps(batches, "text"):
-            row, feature, value = _values(texts, index)
-            margin = np.bincount(row, weights[feature] * value, minlength=len(texts)) + weights[-1]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -50, 50))))],
-                ["doc_id", "score"])
+                [batch.column("doc_id"), pa.array(_chances(texts, *model.value))], ["doc_id", "score"])
 
     return (rows.mapInArrow(score, f"doc_id {id_type}, score double")
             .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are not predicted toxic, each judged by its own text."""
+    model = _broadcast_fit(with_defaults(docs, doc_id="doc_id", text="text"), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in textbytes.steps(batches, "text"):
+            yield batch.filter(pa.array(_chances(texts, *model.value) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def _held_out() -> Column:
     return F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
 
@@ -193,5 +212,4 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that are not predicted toxic."""
-    labels = read_table(spark, root, "labels").where(~_held_out())
-    return without_rejected(docs, score_toxicity(docs, labels).withColumn("kept", F.col("predicted") == 0))
+    return without_toxic(docs, read_table(spark, root, "labels").where(~_held_out()))

@@ -41,6 +41,13 @@ def test_smallest_id_can_stay_and_other_values_are_refused(spark):
         exact_copies(table(spark, ["t"]), keep="first")
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
+    rows = [(1, "a"), (1, "A"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, lower_ascii(r.text)) for r in drop_exact_copies(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (1, "b"), (None, "c"), (None, "")], key=str)
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert exact_copies(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = table(spark, ["t", "T", "u"]).selectExpr("*", "1 AS print", "2 AS keep_id", "3 AS count", "4 AS kept")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from querylens.llm.language import identify
-from querylens.llm.toxicity import fit_nnpu, score_toxicity
+from querylens.llm.toxicity import fit_nnpu, score_toxicity, without_toxic
 
 from .corpus import ODD_TEXTS, SCHEMA, table
 
@@ -70,6 +70,15 @@ def test_toxicity_of_unseen_texts(insulting):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_toxic_rows_go_whatever_their_id(insulting):
+    docs, labels = insulting
+    predicted = {r.doc_id for r in score_toxicity(docs, labels).where("predicted = 1").collect()}
+    without_id = docs.selectExpr("CAST(NULL AS long) AS doc_id", "text", "lang", "source", "CAST(doc_id AS int) AS n_chars")
+    left = without_toxic(docs.selectExpr("doc_id", "text", "lang", "source", "CAST(doc_id AS int) AS n_chars").unionByName(without_id), labels)
+    kept = [r.n_chars for r in left.where("doc_id IS NULL").collect()]
+    assert predicted and len(kept) > 100 and len(predicted & set(kept)) < len(predicted) / 10
+
+
 def test_toxicity_of_odd_texts_and_without_labels(spark, insulting):
     docs, labels = insulting
     odd = table(spark, ODD_TEXTS)

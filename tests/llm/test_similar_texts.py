@@ -71,6 +71,14 @@ def test_one_document_of_each_group_stays(spark):
     assert similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_stays_of_repeated_rows_and_of_rows_without_an_id(spark):
+    one, two = " ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, one), (1, one), (1, two), (None, two + " end"), (None, one), (None, "c"), (None, None)],
+                                 "doc_id long, text string")
+    left = [(r.text or "")[:1] for r in drop_similar(spark, docs, "").collect()]
+    assert sorted(left) == ["", "a", "b", "c"]
+
+
 def test_connected_follows_long_chains(spark):
     chain = [(i, i + 1) for i in range(1, 40)] + [(100, 101), (7, 7)]
     got = {r.vertex: r.root for r in connected(spark.createDataFrame(chain, "a long, b long")).collect()}
