@@ -27,8 +27,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "samp small span strike strong sub sup time tt u var".split())
 # The content of these is plain characters up to their end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-NOT_TEXT = RAW | frozenset("head nav footer aside form button select noscript template svg math canvas "
-                           "object audio video dialog menu".split())
+NOT_TEXT = RAW | frozenset("head button select noscript template svg math canvas object audio video".split())
+# These and elements named like BOILERPLATE are left out unless they wrap the article.
+ASIDE = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
 # Parts of class names, ids and roles that mark everything but the article.
 BOILERPLATE = frozenset(
@@ -50,6 +51,10 @@ class _Node:
     first: int
     skipped: bool
     in_article: bool
+    at: int = 0
+    named: bool = False
+    silent: bool = False
+    plain: int = 0
     last: int = 0
     chars: int = 0
     tags: int = 1
@@ -59,25 +64,29 @@ class _Node:
     density_sum: float = 0.0
 
 
-def _is_boilerplate(tag: str, attrs: str, in_article: bool) -> bool:
-    if tag in NOT_TEXT or (tag == "header" and not in_article):
-        return True
+def _is_boilerplate(tag: str, attrs: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element never shows text, and whether its name suggests that it is not the article."""
+    if tag in NOT_TEXT:
+        return True, False
+    named = tag in ASIDE or (tag == "header" and not in_article)
     if not attrs.strip() or tag in ARTICLE or tag in ("html", "body"):
-        return False
+        return False, named
     for name, *values in _ATTRIBUTE.findall(attrs):
         value, name = "".join(values), name.lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (
                 name == "style" and _HIDDEN.search(value)):
-            return True
+            return True, False
         if name in ("class", "id", "role"):
             parts = {part.lower() for part in _NAME_PART.findall(value)}
-            if parts & BOILERPLATE or ("header" in parts and not in_article):
-                return True
-    return False
+            named = named or bool(parts & BOILERPLATE) or ("header" in parts and not in_article)
+    return False, named
 
 
-def _parse(page: str) -> tuple[list[_Node], list[str]]:
-    """The block elements of a page and its text blocks. Skipped elements leave no text."""
+def _parse(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[_Node], list[str]]:
+    """The block elements of a page and its text blocks. Skipped elements leave no text.
+
+    ``spared`` has the places in the page of elements that stay whatever their name.
+    """
     nodes, blocks = [_Node("", -1, 0, False, False)], []
     stack, pending, links, at = [("", 0)], [], 0, 0
     opened: Counter[str] = Counter()
@@ -101,9 +110,12 @@ def _parse(page: str) -> tuple[list[_Node], list[str]]:
 
     def add_text(text: str) -> None:
         node = nodes[stack[-1][1]]
-        if text and not node.skipped:
+        if not text or node.silent:
+            return
+        size = len(text.strip())
+        node.plain += size * (links == 0)
+        if not node.skipped:
             pending.append(text)
-            size = len(text.strip())
             node.chars += size
             node.link_chars += size * (links > 0)
 
@@ -131,8 +143,10 @@ def _parse(page: str) -> tuple[list[_Node], list[str]]:
                 pop()
         opened[tag] += 1
         parent = stack[-1][1]
-        skipped = nodes[parent].skipped or _is_boilerplate(tag, match["attrs"], nodes[parent].in_article)
-        if tag in INLINE and skipped == nodes[parent].skipped:
+        silent, named = _is_boilerplate(tag, match["attrs"], nodes[parent].in_article)
+        silent = silent or nodes[parent].silent
+        skipped = nodes[parent].skipped or silent or (named and match.start() not in spared)
+        if tag in INLINE and not named and silent == nodes[parent].silent:
             nodes[parent].tags += 1
             nodes[parent].link_tags += tag == "a"
             links += tag == "a"
@@ -141,7 +155,8 @@ def _parse(page: str) -> tuple[list[_Node], list[str]]:
         if tag not in INLINE:
             flush()
         links += tag == "a"
-        nodes.append(_Node(tag, parent, len(blocks), skipped, nodes[parent].in_article or tag in ARTICLE))
+        nodes.append(_Node(tag, parent, len(blocks), skipped, nodes[parent].in_article or tag in ARTICLE,
+                           match.start(), named, silent))
         stack.append((tag, len(nodes) - 1))
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
@@ -155,6 +170,24 @@ def _parse(page: str) -> tuple[list[_Node], list[str]]:
     return nodes, blocks
 
 
+def _wrappers(nodes: list[_Node]) -> frozenset[int]:
+    """Places of the elements that are named like boilerplate but hold most of the page's text outside links.
+
+    Where an <article> or <main> with text of its own stands beside them, their names are right:
+    a footer can be longer than a short article.
+    """
+    for node in reversed(nodes[1:]):
+        nodes[node.parent].plain += node.plain
+    found = [k for k, node in enumerate(nodes) if node.named and 2 * node.plain > nodes[0].plain]
+    around, k = set(), found[-1] if found else 0
+    while k >= 0:
+        around.add(k)
+        k = nodes[k].parent
+    if any(node.tag in ARTICLE and node.plain and not node.skipped and k not in around for k, node in enumerate(nodes)):
+        return frozenset()
+    return frozenset(nodes[k].at for k in found)
+
+
 def _measure_densities(nodes: list[_Node]) -> None:
     """Characters per tag of every node, less where much of the text is in links."""
     for node in reversed(nodes[1:]):
@@ -179,19 +212,19 @@ def main_text(page: str) -> str:
     """The text of a page's article, one line per block; empty if there is none.
 
     The element whose children's densities add up to most holds the article. Inside it
-    all text stays, however short the paragraph. An enclosing <article> or <main> is
-    taken whole; without one, blocks elsewhere in the page also belong to the article if
-    they are at least as dense as the least dense element between it and the page's body.
+    all text stays, however short the paragraph. Blocks elsewhere in the page also belong
+    to the article if they are at least as dense as the least dense element between it and
+    the page's body. Navigation, comments and the like are left out by their names, but
+    not if they hold most of the page's text and no <article> stands beside them.
     """
     nodes, blocks = _parse(page)
+    if spared := _wrappers(nodes):
+        nodes, blocks = _parse(page, spared)
     _measure_densities(nodes)
     best = max(range(len(nodes)), key=lambda k: (nodes[k].density_sum or nodes[k].density / 2, -k))
     path = [best]
     while nodes[path[-1]].parent >= 0:
         path.append(nodes[path[-1]].parent)
-    whole = [k for k in path if nodes[k].tag in ARTICLE]
-    if whole:
-        return "\n".join(blocks[nodes[whole[-1]].first:nodes[whole[-1]].last])
     threshold = min(nodes[k].density for k in path)
     chosen = set(range(nodes[best].first, nodes[best].last))
     within = set(path)

@@ -23,6 +23,19 @@ def test_densest_subtree_without_an_article_element():
     assert main_text(page).split("\n") == ["Head", *[(LONG * 3).strip()] * 4, "Short."]
 
 
+def test_wrappers_named_like_boilerplate_keep_the_article():
+    body = "<h1>Head</h1>" + f"<p>{LONG * 3}</p>" * 4
+    wanted = "\n".join(["Head", *[(LONG * 3).strip()] * 4])
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div class=no-sidebar><div id=search>", "</div></div>"),
+                       ("<form action=/>", "</form>"), ("<form><article>", "</article></form>"), ("<span class=nav-page>", "</span>")):
+        assert main_text(f"<body><nav><a href=/>Home</a></nav>{start}{body}{end}<footer>Us</footer></body>") == wanted
+
+
+def test_dense_text_outside_the_article_element_counts():
+    page = f"<body><article><p>{LONG * 3}</p><p>{LONG * 3}</p></article><div><p>{LONG * 4}</p></div></body>"
+    assert main_text(page).split("\n") == [(LONG * 3).strip()] * 2 + [(LONG * 4).strip()]
+
+
 def test_broken_and_odd_markup():
     assert main_text("") == main_text("<p></p>") == main_text("<script>a") == main_text("<!-- never ends") == ""
     assert main_text("just text &lt;3") == "just text <3"
