@@ -48,8 +48,46 @@ SENTENCES = {
     "cc-by-sa-4-reference": "Licensed under CC BY-SA 4.0",
     "cc-by-nc-4-reference": "Licensed under CC BY-NC 4.0",
     "unlicense-grant": "This is free and unencumbered software released into the public domain",
+    "all-rights-reserved": "All rights reserved",
+    "agpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                  "GNU Affero General Public License as published by the Free Software Foundation",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely",
+    "boost-reference": "Distributed under the Boost Software License, Version 1.0",
+    "wtfpl-reference": "Do What The Fuck You Want To Public License",
 }
 
+# Names by which texts refer to a licence, apart from its SPDX identifier.
+NAMES = {
+    "MIT": ["under the MIT License", "under the terms of the MIT License", "The MIT License (MIT)"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "ISC": ["under the ISC License"],
+    "GPL-2.0": ["GNU General Public License v2.0", "GNU General Public License, version 2"],
+    "GPL-3.0": ["GNU General Public License v3.0", "GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License v2.1", "GNU Lesser General Public License, version 2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License v3.0", "GNU Lesser General Public License, version 3"],
+    "AGPL-3.0": ["GNU Affero General Public License v3.0", "GNU Affero General Public License, version 3"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "Creative Commons Zero", "Creative Commons CC0"],
+}
+for _code, _kind in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                     ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")):
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NAMES[f"CC-{_code}-{_version}"] = [f"CC {_code} {_version}", f"Creative Commons {_kind} {_version}"]
+
+# What follows "SPDX-License-Identifier:", besides the keys of NAMES.
+SPDX = ["GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later",
+        "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "Unlicense", "Zlib", "BSL-1.0", "0BSD",
+        "WTFPL", "Artistic-2.0", "EUPL-1.2", "CDDL-1.0", "PostgreSQL", "OFL-1.1", "MIT-0", "MIT OR Apache-2.0", "Apache-2.0 OR MIT"]
+
+SENTENCES |= {f"{name}-name-{k}": text for name, texts in NAMES.items() for k, text in enumerate(texts, 1)}
+SENTENCES |= {f"{name}-spdx": f"SPDX-License-Identifier: {name}" for name in [*NAMES, *SPDX]}
+
 # Which sentences, in this order and next to each other, make which licence.
 RULES = [
     ("MIT", ("mit-grant", "mit-notice", "mit-as-is")),
@@ -72,7 +110,16 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4-reference",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4-reference",)),
     ("Unlicense", ("unlicense-grant",)),
+    ("AGPL-3.0-or-later", ("agpl-grant", "version-3-or-later")),
+    ("Zlib", ("zlib-grant",)),
+    ("BSL-1.0", ("boost-reference",)),
+    ("WTFPL", ("wtfpl-reference",)),
+    *((name, (f"{name}-name-{k}",)) for name, texts in NAMES.items() for k in range(1, len(texts) + 1)),
+    *((name, (f"{name}-spdx",)) for name in [*NAMES, *SPDX]),
 ]
+# A copyright line with reserved rights often stands above a licence, which then holds.
+RULES += [(name, ("all-rights-reserved", *order)) for name, order in RULES]
+RULES.append(("All rights reserved", ("all-rights-reserved",)))
 
 # Words are runs of letters and digits, so that line breaks, comment marks and quotes do not matter.
 _IN_WORD = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz0123456789")) | (np.arange(256) >= 0x80)

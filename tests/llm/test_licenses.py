@@ -25,6 +25,16 @@ def test_places_and_near_misses(spark):
     assert got[2].licenses == got[3].licenses == got[4].licenses == []
 
 
+def test_reserved_rights_tags_and_short_references(spark):
+    wanted = {"(c) Us. All rights reserved.": ["All rights reserved"], "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+              "SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"], "Under CC0 1.0 Universal": ["CC0-1.0"],
+              "Creative Commons Attribution 4.0 International": ["CC-BY-4.0"],
+              "GNU Affero General Public License v3.0": ["AGPL-3.0"],
+              "All rights reserved.\nReleased under the MIT License": ["MIT"]}
+    got = scan_licenses(table(spark, list(wanted))).orderBy("doc_id").collect()
+    assert [r.licenses for r in got] == list(wanted.values())
+
+
 def test_sentences_do_not_cross_documents(spark):
     got = scan_licenses(table(spark, ["Released under the", "MIT License"])).collect()
     assert all(r.licenses == [] for r in got)
