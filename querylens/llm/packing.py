@@ -78,24 +78,32 @@ def count_words(text: Column) -> Column:
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, id_column: str = "doc_id",
-                   text_column: str = "text", source_column: str = "source") -> DataFrame:
+                   text_column: str = "text", source_column: str = "source",
+                   cluster_column: str | None = None) -> DataFrame:
     """Places every document in a bin of ``capacity`` words, as full as can be.
 
     A document longer than a bin is cut into pieces of a whole bin and a rest. Pieces are
     placed from the longest to the shortest, each in the fullest bin that has room for it
     and holds neither another document of the same source nor a copy of the same text
-    (equal words, ignoring case). Where one source or text dominates, its pieces get bins
+    (equal words, ignoring case and white space). ``cluster_column`` can name a column that
+    is equal for near-copies as well, such as the class_id of similar texts; documents
+    without a value there are compared by their words. Where one source or text dominates, its pieces get bins
     of their own. Documents are spread at random over groups that are packed apart.
 
     Returns one row per piece: doc_id, piece (from 0), first_word, n_words, bin_id and
     position (of its first word in the bin). A document without words has one piece of
     length 0. Documents whose source is null conflict by text alone.
     """
-    rows = with_defaults(docs, doc_id=id_column, text=text_column, source=source_column)
+    given = {"given": cluster_column} if cluster_column else {}
+    rows = with_defaults(docs, doc_id=id_column, text=text_column, source=source_column, **given)
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[\x20\x09-\x0D]+", " "))
+    cluster = F.when(F.length(words) > 0, F.xxhash64(words))
+    if cluster_column:
+        cluster = F.when(F.col("given").isNotNull(), F.xxhash64("given")).otherwise(cluster)
     sizes = stored(rows.select(
         "doc_id", count_words(F.col("text")).alias("total"),
         F.when(F.col("source").isNotNull(), F.xxhash64("source")).alias("source"),
-        F.when(F.length("text") > 0, F.xxhash64(F.lower("text"))).alias("cluster")), "packing-sizes")
+        cluster.alias("cluster")), "packing-sizes")
     groups = max(1, sizes.count() // GROUP)
     pieces = (sizes.select(
         "doc_id", "total", "source", "cluster", F.pmod(F.xxhash64("doc_id", "total"), F.lit(groups)).alias("pack"),

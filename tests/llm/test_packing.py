@@ -58,3 +58,12 @@ def test_tightest_compatible_bin_is_found():
     assert bins.place(3, 1, 3) == (1, 6)  # the first bin is tighter but holds the same source
     assert bins.place(3, 3, 1) == (2, 0)  # and now the same text
     assert bins.place(3, 3, 4) == (0, 7)
+
+
+def test_copies_with_other_white_space_and_given_clusters_are_kept_apart(spark):
+    docs = spark.createDataFrame([(1, "a b", "s1", 7), (2, " A\n\tb ", "s2", None), (3, "a  b", "s3", None), (4, "c d", "s4", 7)],
+                                 "doc_id long, text string, source string, class_id long")
+    bins = {r.doc_id: r.bin_id for r in pack_documents(docs, 100).collect()}
+    assert len({bins[1], bins[2], bins[3]}) == 3
+    bins = {r.doc_id: r.bin_id for r in pack_documents(docs, 100, cluster_column="class_id").collect()}
+    assert bins[1] != bins[4] and bins[2] != bins[3]
