@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from querylens import schemas
 from querylens.sources import store
@@ -32,20 +33,25 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table ``name`` under ``root`` (a folder of files, or a single file)."""
-    path = table_path(root, name)
-    reader = spark.readStream.schema(schemas.TABLES[name])
+def stream_files(spark: SparkSession, path: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet table at ``path`` (a folder of files, or a single file)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
-        return reader.option("pathGlobFilter", jvm_path.getName()).parquet(root)
+        return reader.option("pathGlobFilter", jvm_path.getName()).parquet(path.rpartition("/")[0] or ".")
     return reader.parquet(path)
 
 
+def read_stream(spark: SparkSession, root: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the log table ``name`` under ``root``."""
+    return stream_files(spark, table_path(root, name), schemas.TABLES[name], max_files_per_trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
