@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querylens.functions import rounded_ratio
+from querylens.operators.clicks import clicked_query_ids
 from querylens.operators.common import distinct_queries, materialize, materialize_counted
 from querylens.session import checkpoint_root
 
@@ -110,3 +112,20 @@ def reformulation_chains(queries: DataFrame) -> DataFrame:
                 "submitted_at", "reformulation_path")
         .orderBy("session_id", "submitted_at", "query_id")
     )
+
+
+def reformulation_success(queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Share of chains whose last query was clicked, by chain length and category of the first query.
+
+    Every query without refinements ends a chain of its own. Queries on or below a cycle or a
+    missing parent belong to none.
+    """
+    nodes = distinct_queries(queries, "parent_query_id")
+    refined = nodes.where(F.col("parent_query_id").isNotNull()).select(F.col("parent_query_id").alias("query_id"))
+    ends = (_resolve(nodes, with_path=False).where(F.col("root_query_id").isNotNull())
+            .join(refined, "query_id", "left_anti").join(clicked_query_ids(clicks), "query_id", "left"))
+    roots = distinct_queries(queries.where(F.col("parent_query_id").isNull()), "query_category").select(
+        F.col("query_id").alias("root_query_id"), F.col("query_category").alias("root_category"))
+    return (ends.join(roots, "root_query_id").groupBy(F.col("chain_depth").alias("depth"), "root_category")
+            .agg(F.count(F.lit(1)).alias("chains"), F.count_if(F.col("clicked").isNotNull()).alias("successful_chains"))
+            .withColumn("success_pct", rounded_ratio(F.col("successful_chains"), F.col("chains"), 2, 100, 5)))

@@ -88,6 +88,17 @@ def result_type_ctr(results: DataFrame, clicks: DataFrame) -> DataFrame:
     )
 
 
+def domain_position_lift(results: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per domain and rank, click-through and its ratio to the rank's click-through over all domains."""
+    pairs = clicks_by_attribute(results, clicks, "domain", "rank").select("domain", "rank", "shown", "clicks")
+    ranks = pairs.groupBy(F.col("rank").alias("of_rank")).agg(F.sum("shown").alias("rank_shown"), F.sum("clicks").alias("rank_clicks"))
+    return pairs.join(ranks, pairs["rank"].eqNullSafe(ranks["of_rank"])).select(
+        "domain", "rank", "shown", "clicks",
+        rounded_ratio(F.col("clicks"), F.col("shown"), 2, 100, 7).alias("ctr_pct"),
+        rounded_ratio(F.col("rank_clicks"), F.col("rank_shown"), 2, 100, 7).alias("rank_ctr_pct"),
+        F.try_divide(F.col("clicks") / F.col("shown"), F.col("rank_clicks") / F.col("rank_shown")).alias("lift"))
+
+
 def examination_probability(rank: F.Column, p1: float, decay: float) -> F.Column:
     """Click probability of an impression under the position-decay model."""
     return F.lit(p1) * F.exp(F.lit(-decay) * (rank - 1))

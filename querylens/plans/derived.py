@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querylens.operators import (approx, chains, cohorts, derive, quality, statements,
-                                 timeseries)
+from querylens.operators import (approx, chains, cohorts, derive, quality, rewrites,
+                                 statements, timeseries)
 from querylens.plans.params import SPINE_END, SPINE_START
 from querylens.sources import LogTables
 
@@ -20,6 +20,18 @@ def reformulation_chain_roots(spark: SparkSession, root: str) -> DataFrame:
     return chains.chain_roots(LogTables(spark, root).queries)
 
 
+def reformulation_success(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reformulation chains that ended in a click, by length and first category."""
+    t = LogTables(spark, root)
+    return chains.reformulation_success(t.queries, t.click_events)
+
+
+def zero_result_rewrites(spark: SparkSession, root: str) -> DataFrame:
+    """Refined texts that earned a click after a search without results."""
+    t = LogTables(spark, root)
+    return rewrites.zero_result_rewrites(t.queries, t.click_events)
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each first-seen weekly cohort that searched in each later week."""
     t = LogTables(spark, root)

@@ -24,3 +24,7 @@ BACKFILL_LAST = dt.date(2024, 3, 31)
 # Date range of the gap-free daily series.
 SPINE_START = dt.date(2024, 1, 1)
 SPINE_END = dt.date(2024, 3, 31)
+# Searches from this instant on are scored by models that learn from those before.
+MODEL_CUTOFF = dt.datetime(2024, 3, 1, tzinfo=UTC)
+# Anonymous users without a session since this instant are erased.
+ERASURE_CUTOFF = dt.datetime(2024, 2, 1, tzinfo=UTC)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querylens.operators import behaviour, click_model, clicks, dashboard, results
-from querylens.plans.params import DASHBOARD_AS_OF, REPORT_AS_OF
+from querylens.operators import behaviour, click_model, click_scores, clicks, dashboard, results
+from querylens.plans.params import DASHBOARD_AS_OF, MODEL_CUTOFF, REPORT_AS_OF
 from querylens.sources import LogTables
 
 
@@ -205,3 +205,15 @@ def latency_ctr_curve(spark: SparkSession, root: str) -> DataFrame:
     """Click-through of searches with results by response-time band."""
     t = LogTables(spark, root)
     return behaviour.latency_ctr_curve(t.queries, t.click_events)
+
+
+def domain_position_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Which domains are clicked more, or less, than others at the same rank."""
+    t = LogTables(spark, root)
+    return results.domain_position_lift(t.search_results, t.click_events)
+
+
+def score_result_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a click on every result shown since the cutoff, learnt from earlier searches."""
+    t = LogTables(spark, root)
+    return click_scores.score_result_clicks(t.queries, t.search_results, t.click_events, MODEL_CUTOFF)
