@@ -10,7 +10,8 @@ from querylens.operators.sql import available, reference_sql
 from tests.compare import assert_same_rows
 
 _PLAN_MODULES = ["querylens.plans.reports", "querylens.plans.derived", "querylens.plans.marts",
-                 "querylens.plans.loading", "querylens.plans.live"]
+                 "querylens.plans.loading", "querylens.plans.live", "querylens.plans.publishing",
+                 "querylens.plans.erasure"]
 
 
 def _job(name):
