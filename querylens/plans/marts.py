@@ -90,6 +90,13 @@ def nightly_marts_run(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(audit.collect(), schemas.PIPELINE_RUNS)
 
 
+def nightly_incremental_run(spark: SparkSession, root: str) -> DataFrame:
+    """Run the nightly job for the dates from the refresh start date on; return the rows of all three marts."""
+    tables, target = _setup(spark, root, "nightly-since")
+    nightly.run_nightly(spark, tables, target, NIGHTLY_RUN_DATE, since=REFRESH_SINCE)
+    return nightly.mart_rows(spark, target)
+
+
 def rerun_after_failure(spark: SparkSession, root: str) -> DataFrame:
     """Recovery drill: stop the nightly job between the phases of a mart write, restart it.
 

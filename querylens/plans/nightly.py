@@ -14,6 +14,7 @@ import datetime as dt
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -222,3 +223,19 @@ def refresh_daily_ctr(spark: SparkSession, tables: LogTables, target: MartStore)
 def read_mart(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stored mart with the given columns (partition helper columns left out)."""
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def mart_rows(spark: SparkSession, target: MartStore) -> DataFrame:
+    """Every row of the three marts in one table: its keys, number of queries and click-through.
+
+    Keys that a mart does not have are NULL.
+    """
+    parts = [("daily_summary", read_mart(spark, target.daily_summary, schemas.DAILY_SUMMARY), "summary_date", "total_queries", "overall_ctr"),
+             ("device_breakdown", read_mart(spark, target.device_breakdown, schemas.DEVICE_BREAKDOWN), "summary_date", "query_count", "ctr"),
+             ("top_queries", read_mart(spark, target.top_queries, schemas.TOP_QUERIES), "window_start", "search_volume", "ctr")]
+    keys = ("query_text_normalized", "device_type", "platform")
+    return reduce(DataFrame.unionByName, [rows.select(
+        F.lit(name).alias("mart"), F.col(date).alias("mart_date"),
+        *((F.col(k) if k in rows.columns else F.lit(None).cast("string")).alias(k) for k in keys),
+        F.col(volume).cast("bigint").alias("queries"), F.col(ctr).cast("decimal(5,4)").alias("ctr"))
+        for name, rows, date, volume, ctr in parts])

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -25,19 +25,27 @@ EVENT_COLUMNS = ["query_id", "kind", "submitted_us", "result_count", "response_t
                  "is_reformulation", "user_id", "session_id", "query_day", "click_id", "clicked_us"]
 
 
+# Stands for a missing whole number. pandas turns numbers into floats where some are missing,
+# and floats merge ids above 2**53.
+MISSING = -(1 << 63)
+
+
 def query_click_events(queries: DataFrame, clicks: DataFrame) -> DataFrame:
-    """One event stream: ``kind`` 'q' rows carry query fields, 'c' rows a click."""
+    """One event stream: ``kind`` 'q' rows carry query fields, 'c' rows a click. No whole number is NULL."""
+    def number(value) -> Column:
+        return F.coalesce(value.cast("bigint"), F.lit(MISSING))
+
+    none = F.lit(MISSING)
     q = queries.select(
-        "query_id", F.lit("q").alias("kind"), F.unix_micros("submitted_at").alias("submitted_us"),
-        "result_count", "response_time_ms", "is_reformulation", "user_id", "session_id",
-        F.unix_date(utc_date(F.col("submitted_at"))).alias("query_day"),
-        F.lit(None).cast("bigint").alias("click_id"), F.lit(None).cast("bigint").alias("clicked_us"))
+        "query_id", F.lit("q").alias("kind"), number(F.unix_micros("submitted_at")).alias("submitted_us"),
+        *(number(F.col(c)).alias(c) for c in ("result_count", "response_time_ms")), "is_reformulation",
+        *(number(F.col(c)).alias(c) for c in ("user_id", "session_id")),
+        number(F.unix_date(utc_date(F.col("submitted_at")))).alias("query_day"),
+        none.alias("click_id"), none.alias("clicked_us"))
     c = clicks.select(
-        "query_id", F.lit("c").alias("kind"), F.lit(None).cast("bigint").alias("submitted_us"),
-        F.lit(None).cast("int").alias("result_count"), F.lit(None).cast("int").alias("response_time_ms"),
-        F.lit(None).cast("boolean").alias("is_reformulation"), F.lit(None).cast("bigint").alias("user_id"),
-        F.lit(None).cast("bigint").alias("session_id"), F.lit(None).cast("int").alias("query_day"),
-        "click_id", F.unix_micros("clicked_at").alias("clicked_us"))
+        "query_id", F.lit("c").alias("kind"), *(none.alias(c) for c in ("submitted_us", "result_count", "response_time_ms")),
+        F.lit(None).cast("boolean").alias("is_reformulation"), *(none.alias(c) for c in ("user_id", "session_id", "query_day")),
+        "click_id", number(F.unix_micros("clicked_at")).alias("clicked_us"))
     return q.unionByName(c)
 
 
@@ -46,13 +54,11 @@ QUERY_STATE = ("has_query boolean, submitted_us bigint, result_count int, respon
                "click_ids array<bigint>, clicked_us array<bigint>")
 
 
-# Whole numbers. Where a batch holds query and click rows, pandas turns them into floats,
-# which the integer fields of the state do not take.
 _QUERY_NUMBERS = ("submitted_us", "result_count", "response_time_ms", "user_id", "session_id", "query_day")
 
 
 def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+    return None if v is None or v is pd.NA or v == MISSING or (isinstance(v, float) and pd.isna(v)) else v
 
 
 def _fold(state: GroupState, pdfs: Iterator[pd.DataFrame]) -> tuple[dict, dict, bool]:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from querylens import schemas
-from querylens.plans import nightly
+from querylens.plans import marts, nightly
 from querylens.sources import LogTables
 from tests import fixture
 
@@ -93,3 +93,17 @@ def test_seeding_stopped_while_staging_starts_again(spark, scratch):
     for _ in range(2):
         nightly.seed_marts(spark, target, summary_prior=prior)
         assert nightly.read_mart(spark, target.daily_summary, schemas.DAILY_SUMMARY).count() == 1
+
+
+def test_run_from_a_date_equals_a_whole_run(spark, sf0001, scratch):
+    tables, target = LogTables(spark, sf0001), nightly.MartStore(scratch)
+    nightly.seed_marts(spark, target, tables.read("summary_prior"), tables.read("top_queries_prior"))
+    nightly.run_nightly(spark, tables, target, marts.NIGHTLY_RUN_DATE)
+    expected = nightly.mart_rows(spark, target).collect()
+    rows = marts.nightly_incremental_run(spark, sf0001).collect()
+
+    def recomputed(found):
+        return {tuple(r) for r in found if r.mart == "top_queries" or r.mart_date >= marts.REFRESH_SINCE}
+    assert len(set(rows)) == len(rows) and recomputed(rows) == recomputed(expected)
+    earlier = {r.summary_date: r.total_queries for r in tables.read("summary_prior").collect() if r.summary_date < marts.REFRESH_SINCE}
+    assert {r.mart_date: r.queries for r in rows if r.mart_date < marts.REFRESH_SINCE} == earlier
