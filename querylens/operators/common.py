@@ -54,14 +54,6 @@ def row_count_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def broadcast_if_bounded(df: DataFrame, bound: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be at most ``bound``.
-
-    Otherwise the plan is left to the optimizer, which shuffles both sides.
-    """
-    return F.broadcast(df) if row_count_at_most(df, bound) else df
-
-
 def materialize(df: DataFrame, purpose: str = "state") -> DataFrame:
     """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
 
