@@ -35,18 +35,30 @@ def with_defaults(docs: DataFrame, **columns: str) -> DataFrame:
     return docs.select(*(F.col(f"`{source}`").alias(name) for name, source in columns.items()))
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """Every row as the struct doc, beside a key that stays the same however often it is read.
+
+    Rows of a plain table of files are told apart by their place in them. Others are stored,
+    with a number each.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation":
+        place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        return docs.select(place.alias("key"), F.struct("*").alias("doc"))
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("doc")), "rows")
+
+
 def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, each judged for itself.
 
     ``judge`` gets the columns doc_id and text and returns doc_id and kept. There, doc_id
-    is the row's own key: its id and then a number. So keys are in the order of the ids,
+    is the row's own key: its id and then its place. So keys are in the order of the ids,
     and rows that share an id or have none are told apart.
     """
-    # Stored, so that a row keeps its number however often it is read.
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("doc")), "rows")
-    verdicts = judge(rows.select(F.struct("doc.doc_id", "number").alias("doc_id"), F.col("doc.text").alias("text")))
-    rejected = verdicts.where("NOT kept").select("doc_id.number")
-    return rows.join(rejected, "number", "left_anti").select("doc.*")
+    rows = _with_keys(docs)
+    verdicts = judge(rows.select(F.struct("doc.doc_id", "key").alias("doc_id"), F.col("doc.text").alias("text")))
+    # Stored, so that Spark knows how few they are and sends them to the texts where it can.
+    rejected = stored(verdicts.where("NOT kept").select("doc_id.key"), "rejected")
+    return rows.join(rejected, "key", "left_anti").select("doc.*")
 
 
 class HashFilter:
