@@ -31,12 +31,23 @@ NOT_TEXT = RAW | frozenset("head button select noscript template svg math canvas
 # These and elements named like BOILERPLATE are left out unless they wrap the article.
 ASIDE = frozenset("nav footer aside form dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-# Parts of class names, ids and roles that mark everything but the article.
+# Class names, ids and roles made up of these words mark everything but the article ...
 BOILERPLATE = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion cookie cookies "
     "consent gdpr notice alert menu nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments "
     "disqus replies share sharing social related recommended newsletter subscribe subscription signup login "
     "popup modal overlay widget pagination pager search complementary contentinfo".split())
+# ... also together with words for kinds and places of boxes, as in "comment-list" or "siteFooter".
+# Other words change the meaning: "related-work" and "no-sidebar" mark nothing.
+PLACES = frozenset(
+    "area article articles aside bar block body bottom box button buttons col column container content count desktop "
+    "field form foot global group head header icon icons inline inner input item items latest left link links list "
+    "main mobile module more outer page panel popular post posts primary reader right row secondary section site slot "
+    "sticky stories story text thread title toggle top unit user wrap wrapper".split())
+# Where text in these stands outside an element named like boilerplate, the name is right.
+PROSE = frozenset("p h1 h2 h3 article main blockquote pre".split())
+# So is the name if this many characters stand in any other element.
+PROSE_CHARS = 80
 # An opening tag of the key ends an open element of these kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
         "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -69,6 +80,7 @@ def _is_boilerplate(tag: str, attrs: str, in_article: bool) -> tuple[bool, bool]
     if tag in NOT_TEXT:
         return True, False
     named = tag in ASIDE or (tag == "header" and not in_article)
+    judged = tag not in INLINE and tag not in ("h1", "h2", "h3", "h4", "h5", "h6")
     if not attrs.strip() or tag in ARTICLE or tag in ("html", "body"):
         return False, named
     for name, *values in _ATTRIBUTE.findall(attrs):
@@ -76,9 +88,11 @@ def _is_boilerplate(tag: str, attrs: str, in_article: bool) -> tuple[bool, bool]
         if name == "hidden" or (name == "aria-hidden" and value == "true") or (
                 name == "style" and _HIDDEN.search(value)):
             return True, False
-        if name in ("class", "id", "role"):
-            parts = {part.lower() for part in _NAME_PART.findall(value)}
-            named = named or bool(parts & BOILERPLATE) or ("header" in parts and not in_article)
+        if judged and name in ("class", "id", "role"):
+            for word in value.split():
+                parts = {part.lower() for part in _NAME_PART.findall(word)}
+                named = named or (parts <= BOILERPLATE | PLACES and (
+                    bool(parts & BOILERPLATE) or ("header" in parts and not in_article)))
     return False, named
 
 
@@ -93,7 +107,7 @@ def _parse(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[_Node]
 
     def flush() -> None:
         if pending:
-            text = " ".join(html.unescape("".join(pending)).split())
+            text = " ".join("".join(pending).split())
             pending.clear()
             if text:
                 blocks.append(text)
@@ -115,7 +129,7 @@ def _parse(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[_Node]
         size = len(text.strip())
         node.plain += size * (links == 0)
         if not node.skipped:
-            pending.append(text)
+            pending.append(html.unescape(text))
             node.chars += size
             node.link_chars += size * (links > 0)
 
@@ -173,19 +187,14 @@ def _parse(page: str, spared: frozenset[int] = frozenset()) -> tuple[list[_Node]
 def _wrappers(nodes: list[_Node]) -> frozenset[int]:
     """Places of the elements that are named like boilerplate but hold most of the page's text outside links.
 
-    Where an <article> or <main> with text of its own stands beside them, their names are right:
-    a footer can be longer than a short article.
+    Where other prose stands beside them, their names are right: comments and footers can be
+    longer than a short article.
     """
+    if any(not node.skipped and node.chars - node.link_chars >= (1 if node.tag in PROSE else PROSE_CHARS) for node in nodes):
+        return frozenset()
     for node in reversed(nodes[1:]):
         nodes[node.parent].plain += node.plain
-    found = [k for k, node in enumerate(nodes) if node.named and 2 * node.plain > nodes[0].plain]
-    around, k = set(), found[-1] if found else 0
-    while k >= 0:
-        around.add(k)
-        k = nodes[k].parent
-    if any(node.tag in ARTICLE and node.plain and not node.skipped and k not in around for k, node in enumerate(nodes)):
-        return frozenset()
-    return frozenset(nodes[k].at for k in found)
+    return frozenset(node.at for node in nodes if node.named and 2 * node.plain > nodes[0].plain)
 
 
 def _measure_densities(nodes: list[_Node]) -> None:
@@ -211,11 +220,11 @@ def _measure_densities(nodes: list[_Node]) -> None:
 def main_text(page: str) -> str:
     """The text of a page's article, one line per block; empty if there is none.
 
-    The element whose children's densities add up to most holds the article. Inside it
-    all text stays, however short the paragraph. Blocks elsewhere in the page also belong
+    The element whose children's densities add up to most holds the article. Inside it, and
+    inside an <article> or <main> around it, all text stays, however short the paragraph. Blocks elsewhere in the page also belong
     to the article if they are at least as dense as the least dense element between it and
-    the page's body. Navigation, comments and the like are left out by their names, but
-    not if they hold most of the page's text and no <article> stands beside them.
+    the page's body, and so do further sections beside one. Navigation, comments and the
+    like are left out by their names, unless all prose of the page is inside them.
     """
     nodes, blocks = _parse(page)
     if spared := _wrappers(nodes):
@@ -226,10 +235,16 @@ def main_text(page: str) -> str:
     while nodes[path[-1]].parent >= 0:
         path.append(nodes[path[-1]].parent)
     threshold = min(nodes[k].density for k in path)
-    chosen = set(range(nodes[best].first, nodes[best].last))
+    # All of an <article> around the densest element is the article's text.
+    whole = nodes[next((k for k in path if nodes[k].tag in ARTICLE), best)]
+    chosen = set(range(whole.first, whole.last))
     within = set(path)
+    sections = {nodes[k].parent for k in path if nodes[k].tag == "section"}
     for k, node in enumerate(nodes):
-        if node.parent in within and k not in within and not node.skipped and node.density >= threshold > 0:
+        if node.parent not in within or k in within or node.skipped:
+            continue
+        section = node.tag == "section" and node.parent in sections and 2 * node.link_chars < node.chars
+        if section or node.density >= threshold > 0:
             chosen.update(range(node.first, node.last))
     return "\n".join(blocks[k] for k in sorted(chosen))
 

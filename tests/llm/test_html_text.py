@@ -31,6 +31,27 @@ def test_wrappers_named_like_boilerplate_keep_the_article():
         assert main_text(f"<body><nav><a href=/>Home</a></nav>{start}{body}{end}<footer>Us</footer></body>") == wanted
 
 
+def test_a_short_article_beside_long_comments_or_a_long_footer():
+    for article in ("<h1>Head</h1><p>Short text.</p>", "<div><h1>Head</h1><p>Short text.</p></div>"):
+        for other in ("<div class=comments>{}</div>", "<div id='reader-comments'>{}</div>", "<footer>{}</footer>", "<section class='comment-list'>{}</section>"):
+            assert main_text(f"<body>{article}{other.format(f'<p>{LONG}</p>' * 8)}</body>") == "Head\nShort text."
+
+
+def test_names_that_only_contain_a_word_for_boilerplate():
+    page = (f"<body><article><h2 id='related-work'>Related work</h2><section id='navigation-at-sea'><p>{LONG}</p></section>"
+            f"<p class='social-history'>History.</p><p>See <a class='nav-link' href=/>this <b>page</b></a> too.</p></article></body>")
+    assert main_text(page) == f"Related work\n{LONG.strip()}\nHistory.\nSee this page too."
+
+
+def test_a_short_section_beside_a_long_one():
+    page = f"<body><div><section><h2>One</h2><p>{LONG * 5}</p><p>{LONG * 5}</p></section><section><h2>Two</h2><p>Ok.</p></section></div></body>"
+    assert main_text(page).split("\n") == ["One", *[(LONG * 5).strip()] * 2, "Two", "Ok."]
+
+
+def test_references_are_decoded_before_pieces_are_joined():
+    assert main_text("<p>&<b>copy;</b> &copy; &am<!-- -->p; &#x41;</p>") == "&copy; © &amp; A"
+
+
 def test_dense_text_outside_the_article_element_counts():
     page = f"<body><article><p>{LONG * 3}</p><p>{LONG * 3}</p></article><div><p>{LONG * 4}</p></div></body>"
     assert main_text(page).split("\n") == [(LONG * 3).strip()] * 2 + [(LONG * 4).strip()]
