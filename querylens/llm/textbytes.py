@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Bytes of text that one step handles: it bounds the working memory of a task
 # whatever the batch size. A single longer text is still handled whole.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 # White space is the ASCII blank and the control characters 9 to 13.
 IS_SPACE = np.zeros(256, bool)
