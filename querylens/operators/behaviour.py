@@ -466,3 +466,28 @@ def latency_ctr_curve(queries: DataFrame, clicks: DataFrame) -> DataFrame:
         .withColumn("ctr_pct", rounded_ratio(F.col("clicked_queries"), F.col("queries"), 2, 100, 5))
         .orderBy("_order").drop("_order")
     )
+
+
+def trending_texts_weekly(queries: DataFrame, k: int = 20, weeks: int = 4) -> DataFrame:
+    """Each week's ``k`` texts whose searches rose most above their mean of the ``weeks`` before.
+
+    A week is reported only if each of those weeks holds a search of any kind. Counts are
+    carried forward to the weeks that compare with them, so no text's history is sorted.
+    """
+    q = distinct_queries(queries, "submitted_at", "query_text_normalized")
+    counts = (q.groupBy(week_start(utc_date(F.col("submitted_at"))).alias("week_start"), "query_text_normalized")
+              .agg(F.count(F.lit(1)).alias("searches")))
+    later = F.explode(F.array(*(F.date_add("week_start", 7 * n) for n in range(1, weeks + 1)))).alias("week_start")
+    comparable = (counts.select("week_start").distinct().select(later)
+                  .groupBy("week_start").agg(F.count(F.lit(1)).alias("_before")).where(F.col("_before") == weeks))
+    texts = counts.where(F.col("query_text_normalized").isNotNull())
+    rises = (texts.withColumn("_earlier", F.lit(0).cast("bigint"))
+             .unionByName(texts.select(later, "query_text_normalized", F.lit(0).cast("bigint").alias("searches"),
+                                       F.col("searches").alias("_earlier")))
+             .groupBy("week_start", "query_text_normalized")
+             .agg(F.sum("searches").alias("searches"), (F.sum("_earlier") / weeks).alias("baseline"))
+             .withColumn("rise", F.col("searches") - F.col("baseline")).where(F.col("rise") > 0)
+             .join(comparable, "week_start", "left_semi"))
+    top = top_k_per_group(rises, ["week_start"], [F.desc("rise"), F.asc("query_text_normalized")], k,
+                          position_col="place", salt_col="query_text_normalized")
+    return top.select("week_start", "query_text_normalized", "place", "searches", "baseline", "rise").orderBy("week_start", "place")

@@ -82,10 +82,12 @@ def daily_date_spine(queries: DataFrame, start: dt.date, end: dt.date,
                      categories: tuple[str, ...]) -> DataFrame:
     """A gap-free daily series per category: zero counts where nothing happened."""
     spark = queries.sparkSession
-    within = queries.where(F.col("query_category").isin(*categories))
+    # Bounds on the stored time, so that the scan skips files and row groups outside the range.
+    first, after = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (start, end + dt.timedelta(days=1)))
+    within = queries.where(F.col("query_category").isin(*categories)
+                           & (F.col("submitted_at") >= F.lit(first)) & (F.col("submitted_at") < F.lit(after)))
     q = distinct_queries(within, "submitted_at", "result_count", "query_category")
     counts = (q.withColumn("query_date", utc_date(F.col("submitted_at")))
-              .where(F.col("query_date").between(F.lit(start), F.lit(end)))
               .groupBy("query_date", "query_category")
               .agg(F.count(F.lit(1)).alias("queries"),
                    F.count_if(F.col("result_count") == 0).alias("zero_result_queries")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from querylens.operators import (approx, chains, cohorts, derive, quality, rewrites,
                                  statements, timeseries)
+from querylens.operators.common import materialize
 from querylens.plans.params import SPINE_END, SPINE_START
 from querylens.sources import LogTables
 
@@ -73,8 +74,11 @@ def term_interest_vs_volume(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
-    """A deterministic 64-bit key per query from its natural key."""
-    return derive.surrogate_keys(LogTables(spark, root).queries)
+    """A deterministic key per query from its natural key; an error if different ones share a key."""
+    keyed = materialize(derive.surrogate_keys(LogTables(spark, root).queries), "surrogate-keys")
+    if shared := derive.shared_keys(keyed).take(10):
+        raise ValueError(f"different queries share a surrogate key, such as {shared}")
+    return keyed
 
 
 def check_constraints(spark: SparkSession, root: str, severities: dict[str, str] | None = None) -> DataFrame:

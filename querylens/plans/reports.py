@@ -217,3 +217,8 @@ def score_result_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Chance of a click on every result shown since the cutoff, learnt from earlier searches."""
     t = LogTables(spark, root)
     return click_scores.score_result_clicks(t.queries, t.search_results, t.click_events, MODEL_CUTOFF)
+
+
+def trending_texts_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Each week's twenty texts whose searches rose most above the four weeks before."""
+    return behaviour.trending_texts_weekly(LogTables(spark, root).queries)
