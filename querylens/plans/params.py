@@ -28,3 +28,5 @@ SPINE_END = dt.date(2024, 3, 31)
 MODEL_CUTOFF = dt.datetime(2024, 3, 1, tzinfo=UTC)
 # Anonymous users without a session since this instant are erased.
 ERASURE_CUTOFF = dt.datetime(2024, 2, 1, tzinfo=UTC)
+# End of the first of two loads of the log, after which only changed days are refreshed.
+FIRST_LOAD_END = dt.datetime(2024, 3, 15, 6, 0, tzinfo=UTC)

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 _PLAN_MODULES = ["querylens.plans.reports", "querylens.plans.derived", "querylens.plans.marts",
                  "querylens.plans.loading", "querylens.plans.live", "querylens.plans.publishing",
-                 "querylens.plans.erasure"]
+                 "querylens.plans.erasure", "querylens.plans.refreshing"]
 
 
 def _job(name):
