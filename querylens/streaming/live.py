@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from querylens import schemas
 from querylens.functions import rounded_ratio, utc_date, utc_hour
 from querylens.operators import marts
-from querylens.operators.derive import sessionize
+from querylens.operators.common import materialize
+from querylens.operators.derive import join_sessions, sessionize
 from querylens.sources import store
 from querylens.streaming import state
 from querylens.streaming.sources import Changelog, read_stream, run_to_end, to_changelog
 
+SESSION_COLUMNS = ("session_key", "started_at", "ended_at", "query_count")
+
 
 @dataclass(frozen=True)
 class LiveStore:
@@ -162,26 +165,31 @@ def live_sessions(spark: SparkSession, source_root: str, target: LiveStore,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Activity sessions per user, kept current as queries arrive in any order.
 
-    Each batch stores its new distinct queries, then re-derives the sessions
-    of exactly the users it touched from all of their stored queries, so a
-    late query can join, extend or merge sessions. The current sessions of a
-    user are those written by the latest batch that touched the user.
+    What is stored are sessions cut at midnight UTC: at most 48 per user and day, as they lie
+    over half an hour apart. Each batch turns its new queries into such sessions and joins
+    them with the stored ones of the same user and day, so a late query can join, extend or
+    merge sessions and no earlier query is read again. Reading joins them across midnight.
     """
     q = (read_stream(spark, source_root, "queries", max_files_per_trigger)
          .where(F.col("user_id").isNotNull())
          .select("query_id", "user_id", "submitted_at").dropDuplicates(["query_id"]))
-    seen = Changelog(target.table("session_queries"), ["query_id"])
-    sessions_log = Changelog(target.table("sessions"), ["user_id"])
-
-    def resessionize(batch: DataFrame, batch_id: int) -> None:
-        stored = spark.read.parquet(seen.path)
-        touched = stored.where(F.col("_batch") == batch_id).select("user_id").distinct()
-        history = stored.join(touched, "user_id", "left_semi").drop("_batch")
-        sessions_log.write_batch(sessionize(history), batch_id)
+    log = Changelog(target.table("sessions"), ["user_id", "day"], ["day"])
 
-    run_to_end(to_changelog(q, seen, target.checkpoint("sessions"), after_batch=resessionize))
-    if not sessions_log.exists(spark):
+    def add(batch: DataFrame, batch_id: int) -> None:
+        by_day = batch.select("query_id", "submitted_at", F.struct("user_id", utc_date(F.col("submitted_at")).alias("day")).alias("user_day"))
+        new = materialize(sessionize(by_day, key="user_day").select("user_day.*", *SESSION_COLUMNS), "new-sessions")
+        days = [r.day for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        if log.exists(spark):
+            touched = new.select("user_id", "day").distinct()
+            stored = log.latest(spark, where=F.col("day").isin(days), before=batch_id)
+            new = new.unionByName(stored.join(touched, ["user_id", "day"], "left_semi"))
+        log.write_batch(join_sessions(new, "user_id", "day"), batch_id)
+
+    run_to_end(q.writeStream.outputMode("update").foreachBatch(add)
+               .option("checkpointLocation", target.checkpoint("sessions")).trigger(availableNow=True).start())
+    if not log.exists(spark):
         return spark.createDataFrame([], "user_id bigint, session_key bigint, started_at timestamp, "
                                          "ended_at timestamp, query_count bigint")
-    return sessions_log.latest_groups(spark).select(
-        "user_id", "session_key", "started_at", "ended_at", "query_count")
+    return join_sessions(log.latest(spark), "user_id").select("user_id", *SESSION_COLUMNS)

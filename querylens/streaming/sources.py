@@ -13,10 +13,11 @@ inferred and files are taken in arrival order. Sinks are exactly-once:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -61,40 +62,65 @@ def run_to_end(query: StreamingQuery) -> None:
 
 @dataclass(frozen=True)
 class Changelog:
-    """Per-batch rows of a keyed live table, with its latest-value view."""
+    """Per-batch rows of a keyed live table, with its latest-value view.
+
+    After every ``compact_every`` batches the current rows are stored as a snapshot of their
+    own beside the batches. A snapshot counts once it is complete; if it was stopped, its
+    batch comes again and writes another. Older batches and snapshots are no longer read;
+    removing them is left to the operator.
+    """
 
     path: str
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
+    compact_every: int = 20
+
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}.snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, "_batch").parquet(self.path))
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(batch.sparkSession, batch_id)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Store the rows that are current after ``batch_id`` as a snapshot."""
+        if self.exists(spark):
+            rows = self._current(spark, before=batch_id + 1)
+            (rows.hint("rebalance", *self.partition_by).write.mode("error").option("partitionOverwriteMode", "static")
+             .partitionBy(*self.partition_by).parquet(f"{self.snapshots}/{batch_id}-{uuid.uuid4().hex[:12]}"))
+
+    def _current(self, spark: SparkSession, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """The rows that the latest batch touching a key wrote for it, with their _batch."""
+        rows = spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("_batch") < before)
+        snapshots = sorted(((int(name.split("-")[0]), name) for name in store.list_names(spark, self.snapshots)), reverse=True)
+        for upto, name in snapshots:
+            if (before is None or upto < before) and store.exists(spark, f"{self.snapshots}/{name}/_SUCCESS"):
+                snapshot = spark.read.schema(rows.schema).parquet(f"{self.snapshots}/{name}")
+                rows = rows.where(F.col("_batch") > upto).unionByName(snapshot)
+                break
+        if where is not None:
+            rows = rows.where(where)
+        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
+        return rows.withColumn("_newest", newest).where(F.col("_batch") == F.col("_newest")).drop("_newest")
 
-    def latest(self, spark: SparkSession, where=None) -> DataFrame:
-        """The current row of every key: its row from the latest batch.
+    def latest(self, spark: SparkSession, where: Column | None = None, before: int | None = None) -> DataFrame:
+        """The current rows of every key: those from the latest batch that touched it.
 
         ``where`` filters stored rows first; it must only use columns that
         never change for a key (such as its partition columns), so that
-        filtering before picking the latest row is safe and prunes files.
+        filtering before picking the latest rows is safe and prunes files.
+        With ``before``, the table is read as it was before that batch.
         """
-        rows = spark.read.parquet(self.path)
-        if where is not None:
-            rows = rows.where(where)
-        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return (rows.withColumn("_rank", F.row_number().over(newest))
-                .where(F.col("_rank") == 1).drop("_rank", "_batch"))
-
-    def latest_groups(self, spark: SparkSession) -> DataFrame:
-        """All rows that the latest batch touching a key wrote for it (several per key)."""
-        rows = spark.read.parquet(self.path)
-        newest = F.max("_batch").over(Window.partitionBy(*self.keys))
-        return (rows.withColumn("_newest", newest)
-                .where(F.col("_batch") == F.col("_newest")).drop("_newest", "_batch"))
+        return self._current(spark, where, before).drop("_batch")
 
     def exists(self, spark: SparkSession) -> bool:
-        return store.exists(spark, self.path)
+        return any(not name.startswith(("_", ".")) for name in store.list_names(spark, self.path))
 
 
 def to_changelog(df: DataFrame, log: Changelog, checkpoint: str,
