@@ -134,13 +134,14 @@ def clean_and_quarantine(spark: SparkSession, queries: DataFrame, clicks: DataFr
     return out
 
 
-def write_partitioned_log(queries: DataFrame, target: str, partitions: int | None = None,
+def write_partitioned_log(queries: DataFrame, target: str, rows_per_file: int = 2_000_000,
                           grain: str = "day") -> None:
     """Store the queries log by UTC day (or month), with equal texts adjacent inside each.
 
-    Range partitioning on (period, text) gives each task a contiguous slice,
-    so a period is written as a few large files sorted by text, large
-    periods are split across tasks, and a filter on the partition column
+    Range partitioning on (period, text, id) gives each task a contiguous slice of about
+    ``rows_per_file`` rows at most, with borders drawn by how many rows each period and text
+    has. So a period is written as a few even files sorted by text, a text with more rows than
+    a file takes spans adjacent ones, and a filter on the partition column
     reads only its folders. Rewriting a period replaces only that period.
     The partition column is ``query_date`` for days and ``query_month`` for
     months.
@@ -153,8 +154,8 @@ def write_partitioned_log(queries: DataFrame, target: str, partitions: int | Non
     else:
         raise ValueError("grain must be 'day' or 'month'")
     with_period = queries.withColumn(column, value)
-    n = partitions or int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (with_period.repartitionByRange(n, column, "query_text_normalized")
+    files = max(-(-queries.count() // rows_per_file), queries.sparkSession.sparkContext.defaultParallelism)
+    laid_out = (with_period.repartitionByRange(files, column, "query_text_normalized", F.xxhash64("query_id"))
                 .sortWithinPartitions(column, "query_text_normalized"))
     (laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(target))
