@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querylens.operators import accounts
+from querylens.operators.common import materialize
 from querylens.plans.params import DASHBOARD_AS_OF
 from querylens.session import fresh_work_dir
 from querylens.sources import LogTables, dashboard_files, ingest
@@ -64,3 +66,13 @@ def read_dashboard_csv(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def automated_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Find accounts that search at machine pace and store the queries and clicks of all others."""
+    t = LogTables(spark, root)
+    found = materialize(accounts.automated_accounts(t.queries), "automated-accounts")
+    target = fresh_work_dir(spark, "log-of-people")
+    for name, rows in zip(("queries", "click_events"), accounts.without_accounts(t.queries, t.click_events, found)):
+        rows.write.parquet(f"{target}/{name}.parquet")
+    return found
