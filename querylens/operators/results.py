@@ -9,7 +9,7 @@ domain or rank costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querylens.functions import rounded_ratio
@@ -154,3 +154,25 @@ def fit_position_decay(results: DataFrame, clicks: DataFrame) -> DataFrame:
     return sums.select(F.when(usable, F.exp(intercept)).alias("p1"),
                        F.when(usable, -slope).alias("decay"), "ranks_used")
 
+
+def relevance_order_eval(queries: DataFrame, results: DataFrame, clicks: DataFrame, decay: float = 0.4) -> DataFrame:
+    """Whether sorting results by relevance score would serve users better than the order shown.
+
+    A click counts the more the less likely its place was looked at: exp(``decay`` · (place - 1)).
+    A query's gain under an order is the sum of these weights over log2(place + 1). Per query
+    category with clicked results: clicked_queries, the mean gain under the order shown and under
+    the order by score (missing scores last, ties as shown), and the ratio of the two.
+    """
+    clicked = clicks.select("result_id").distinct().withColumn("clicked", F.lit(True))
+    page = Window.partitionBy("query_id")
+    places = (results.select("result_id", "query_id", "rank", "relevance_score").distinct()
+              .join(clicked, "result_id", "left")
+              .withColumn("any_clicked", F.max("clicked").over(page)).where("any_clicked")
+              .withColumn("shown", F.row_number().over(page.orderBy("rank", "result_id")))
+              .withColumn("scored", F.row_number().over(page.orderBy(F.desc_nulls_last("relevance_score"), "shown"))))
+    weight = F.exp(F.lit(decay) * (F.col("shown") - 1))
+    gains = places.where("clicked").groupBy("query_id").agg(
+        *(F.sum(weight / F.log2(F.col(place) + 1)).alias(place) for place in ("shown", "scored")))
+    return (gains.join(distinct_queries(queries, "query_category"), "query_id").groupBy("query_category")
+            .agg(F.count("*").alias("clicked_queries"), F.avg("shown").alias("shown_gain"), F.avg("scored").alias("score_gain"))
+            .withColumn("gain_ratio", F.col("score_gain") / F.col("shown_gain")))

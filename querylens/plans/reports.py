@@ -222,3 +222,9 @@ def score_result_clicks(spark: SparkSession, root: str) -> DataFrame:
 def trending_texts_weekly(spark: SparkSession, root: str) -> DataFrame:
     """Each week's twenty texts whose searches rose most above the four weeks before."""
     return behaviour.trending_texts_weekly(LogTables(spark, root).queries)
+
+
+def relevance_order_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Gain of the order shown and of the order by relevance score, per query category."""
+    t = LogTables(spark, root)
+    return results.relevance_order_eval(t.queries, t.search_results, t.click_events)
