@@ -30,3 +30,5 @@ MODEL_CUTOFF = dt.datetime(2024, 3, 1, tzinfo=UTC)
 ERASURE_CUTOFF = dt.datetime(2024, 2, 1, tzinfo=UTC)
 # End of the first of two loads of the log, after which only changed days are refreshed.
 FIRST_LOAD_END = dt.datetime(2024, 3, 15, 6, 0, tzinfo=UTC)
+# Run dates whose top-queries windows are compared with the log.
+RECONCILED_RUN_DATES = (dt.date(2024, 3, 17), dt.date(2024, 3, 24), dt.date(2024, 3, 31))
