@@ -81,18 +81,17 @@ def hourly_volume(spark: SparkSession, source_root: str, target: LiveStore,
         "queries", "zero_result_queries", "avg_response_time_ms").orderBy("window_start")
 
 
-def _events(spark: SparkSession, source_root: str, max_files: int | None,
-            queries: DataFrame | None = None) -> DataFrame:
+def _searches(spark: SparkSession, source_root: str, max_files: int | None,
+              queries: DataFrame | None = None) -> DataFrame:
     q = queries if queries is not None else read_stream(spark, source_root, "queries", max_files)
     c = read_stream(spark, source_root, "click_events", max_files)
-    return state.query_click_events(q, c)
+    return state.queries_with_clicks(q, c)
 
 
 def live_kpis(spark: SparkSession, source_root: str, target: LiveStore,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Live headline counts; each batch stores one row of changes, the counts are their sum."""
-    deltas = state.fold_by_query(_events(spark, source_root, max_files_per_trigger),
-                                 state.kpi_deltas, state.KPI_DELTAS)
+    deltas = state.kpi_changes(_searches(spark, source_root, max_files_per_trigger))
     path = target.table("live_kpis")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -114,13 +113,10 @@ def live_kpis(spark: SparkSession, source_root: str, target: LiveStore,
 def click_attribution(spark: SparkSession, source_root: str, target: LiveStore,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Per query: clicks within 30 minutes of the search, later clicks, first prompt click."""
-    rows = state.fold_by_query(_events(spark, source_root, max_files_per_trigger),
-                               state.attribution_rows, state.ATTRIBUTION)
+    rows = state.click_times(_searches(spark, source_root, max_files_per_trigger))
     log = Changelog(target.table("click_attribution"), ["query_id"])
     run_to_end(to_changelog(rows, log, target.checkpoint("click_attribution")))
-    return log.latest(spark).select(
-        "query_id", "prompt_clicks", "late_clicks",
-        F.timestamp_micros("first_click_us").alias("first_click_at"))
+    return log.latest(spark).select("query_id", "prompt_clicks", "late_clicks", "first_click_at")
 
 
 def daily_summary(spark: SparkSession, source_root: str, sessions: DataFrame, users: DataFrame,
@@ -136,8 +132,10 @@ def daily_summary(spark: SparkSession, source_root: str, sessions: DataFrame, us
     q = read_stream(spark, source_root, "queries", max_files_per_trigger)
     q = (q.join(sessions.select("session_id").distinct(), "session_id")
          .join(users.select("user_id").distinct(), "user_id"))
-    rows = state.fold_by_query(_events(spark, source_root, max_files_per_trigger, queries=q),
-                               state.staged_query_rows, state.STAGED_QUERY)
+    rows = (_searches(spark, source_root, max_files_per_trigger, queries=q).where(F.col("query").isNotNull())
+            .select("query_id", utc_date(F.col("query.submitted_at")).alias("query_day"),
+                    *(f"query.{c}" for c in state.QUERY_FIELDS if c != "submitted_at"),
+                    F.size("clicks").cast("bigint").alias("click_count")))
     log = Changelog(target.table("daily_summary_queries"), ["query_id"], ["query_day"])
     summary_path = target.table("daily_summary")
 
@@ -148,7 +146,7 @@ def daily_summary(spark: SparkSession, source_root: str, sessions: DataFrame, us
             return
         current = log.latest(spark, where=F.col("query_day").isin(days))
         stg = current.select(
-            F.date_from_unix_date("query_day").alias("query_date"), "user_id", "session_id",
+            F.col("query_day").alias("query_date"), "user_id", "session_id",
             "response_time_ms", "is_reformulation", "click_count",
             F.coalesce(F.col("result_count") == 0, F.lit(False)).alias("is_zero_result"),
             F.coalesce((F.col("result_count") > 0) & (F.col("click_count") == 0), F.lit(False))

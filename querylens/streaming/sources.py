@@ -80,7 +80,9 @@ class Changelog:
         return f"{self.path}.snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        # Without this every task would write a file of its own into every partition.
+        rows = batch.hint("rebalance", *self.partition_by) if self.partition_by else batch
+        (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, "_batch").parquet(self.path))
         if (batch_id + 1) % self.compact_every == 0:

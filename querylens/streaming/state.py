@@ -2,12 +2,13 @@
 
 Queries and clicks arrive as two streams in any relative order, with
 repeats and unbounded lateness, so a stream-stream join with a watermark
-would drop data. Instead both streams are unioned into one event stream
-keyed by ``query_id`` and folded with ``applyInPandasWithState``: each key
-keeps its query fields and the ids of its distinct clicks, and emits its
-current row (or the change of its contribution) whenever it changes. The
-per-key work is a few rows of pandas; Spark partitions the keys and stores
-the state.
+would drop data. Instead both streams are unioned into one event stream,
+repeats are dropped, and a streaming aggregation by ``query_id`` keeps each
+query's fields and its clicks. Every batch emits the queries it touched as
+they are now. All of it runs as DataFrame operations: a call of Python per
+query would take longer than the rest of the job.
+
+:func:`attribution_rows` is the same fold for one query in plain Python.
 """
 
 from __future__ import annotations
@@ -17,41 +18,57 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from querylens.functions.calendar import utc_date
-
-EVENT_COLUMNS = ["query_id", "kind", "submitted_us", "result_count", "response_time_ms",
-                 "is_reformulation", "user_id", "session_id", "query_day", "click_id", "clicked_us"]
-
+from pyspark.sql.streaming.state import GroupState
 
 # Stands for a missing whole number. pandas turns numbers into floats where some are missing,
 # and floats merge ids above 2**53.
 MISSING = -(1 << 63)
+PROMPT_WINDOW_US = 30 * 60 * 1_000_000
+QUERY_FIELDS = ("user_id", "session_id", "submitted_at", "result_count", "response_time_ms", "is_reformulation")
+
+
+def queries_with_clicks(queries: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per query id that a batch touches: ``query`` with its fields, NULL until it arrives, and all its ``clicks``.
 
+    Both also hold in ``batch_at`` the time of the batch that brought them.
+    """
+    batch_at = F.current_timestamp().alias("batch_at")
+    q = queries.select("query_id", F.lit(True).alias("is_query"), F.lit(None).cast("bigint").alias("click_id"),
+                       F.struct(*QUERY_FIELDS, batch_at).alias("query"))
+    c = clicks.select("query_id", F.lit(False).alias("is_query"), "click_id", F.struct("clicked_at", batch_at).alias("click"))
+    return (q.unionByName(c, allowMissingColumns=True).dropDuplicates(["query_id", "is_query", "click_id"])
+            .groupBy("query_id").agg(F.max("query").alias("query"), F.collect_list("click").alias("clicks")))
 
-def query_click_events(queries: DataFrame, clicks: DataFrame) -> DataFrame:
-    """One event stream: ``kind`` 'q' rows carry query fields, 'c' rows a click. No whole number is NULL."""
-    def number(value) -> Column:
-        return F.coalesce(value.cast("bigint"), F.lit(MISSING))
 
-    none = F.lit(MISSING)
-    q = queries.select(
-        "query_id", F.lit("q").alias("kind"), number(F.unix_micros("submitted_at")).alias("submitted_us"),
-        *(number(F.col(c)).alias(c) for c in ("result_count", "response_time_ms")), "is_reformulation",
-        *(number(F.col(c)).alias(c) for c in ("user_id", "session_id")),
-        number(F.unix_date(utc_date(F.col("submitted_at")))).alias("query_day"),
-        none.alias("click_id"), none.alias("clicked_us"))
-    c = clicks.select(
-        "query_id", F.lit("c").alias("kind"), *(none.alias(c) for c in ("submitted_us", "result_count", "response_time_ms")),
-        F.lit(None).cast("boolean").alias("is_reformulation"), *(none.alias(c) for c in ("user_id", "session_id", "query_day")),
-        "click_id", number(F.unix_micros("clicked_at")).alias("clicked_us"))
-    return q.unionByName(c)
+def _counts(present: Column, clicks: Column) -> dict[str, Column]:
+    shown = F.col("query.result_count")
+    return {"queries": present, "clicks": F.when(present, F.size(clicks)), "clicked": present & (F.size(clicks) > 0),
+            "zero": present & (shown == 0), "abandoned": present & (shown > 0) & (F.size(clicks) == 0)}
 
 
-QUERY_STATE = ("has_query boolean, submitted_us bigint, result_count int, response_time_ms int, "
-               "is_reformulation boolean, user_id bigint, session_id bigint, query_day int, "
-               "click_ids array<bigint>, clicked_us array<bigint>")
+def kpi_changes(rows: DataFrame) -> DataFrame:
+    """What the batch changed in each query's share of the headline counts."""
+    now = F.current_timestamp()
+    after = _counts(F.col("query").isNotNull(), F.col("clicks"))
+    before = _counts(F.coalesce(F.col("query.batch_at") != now, F.lit(False)),
+                     F.filter("clicks", lambda click: click["batch_at"] != now))
+
+    def number(value: Column) -> Column:
+        return F.coalesce(value.cast("bigint"), F.lit(0))
+
+    return rows.select(*((number(after[name]) - number(before[name])).alias(f"d_{name}") for name in after))
+
+
+def click_times(rows: DataFrame) -> DataFrame:
+    """Per query: clicks within 30 minutes of the search, later clicks, first prompt click."""
+    start = F.col("query.submitted_at")
+    end = start + F.make_dt_interval(secs=F.lit(PROMPT_WINDOW_US // 1_000_000))
+    times = F.col("clicks.clicked_at")
+    prompt = F.filter(times, lambda at: (at >= start) & (at <= end))
+    return rows.where(F.col("query").isNotNull()).select(
+        "query_id", F.size(prompt).cast("bigint").alias("prompt_clicks"),
+        F.size(F.filter(times, lambda at: at > end)).cast("bigint").alias("late_clicks"),
+        F.array_min(prompt).alias("first_click_at"))
 
 
 _QUERY_NUMBERS = ("submitted_us", "result_count", "response_time_ms", "user_id", "session_id", "query_day")
@@ -92,30 +109,6 @@ def _int(v):
     return None if v is None else int(v)
 
 
-KPI_DELTAS = ("d_queries bigint, d_clicks bigint, d_clicked bigint, d_zero bigint, "
-              "d_abandoned bigint")
-
-
-def _kpi(s: dict) -> tuple[int, int, int, int, int]:
-    if not s["has_query"]:
-        return 0, 0, 0, 0, 0
-    n, rc = len(s["clicks"]), s["result_count"]
-    return (1, n, int(n > 0), int(rc is not None and rc == 0),
-            int(rc is not None and rc > 0 and n == 0))
-
-
-def kpi_deltas(key, pdfs, state: GroupState):
-    before, after, changed = _fold(state, pdfs)
-    if changed:
-        delta = [a - b for a, b in zip(_kpi(after), _kpi(before))]
-        yield pd.DataFrame([delta], columns=["d_queries", "d_clicks", "d_clicked", "d_zero",
-                                             "d_abandoned"])
-
-
-ATTRIBUTION = "query_id bigint, prompt_clicks bigint, late_clicks bigint, first_click_us bigint"
-PROMPT_WINDOW_US = 30 * 60 * 1_000_000
-
-
 def attribution_rows(key, pdfs, state: GroupState):
     _, after, changed = _fold(state, pdfs)
     if changed and after["has_query"]:
@@ -125,24 +118,3 @@ def attribution_rows(key, pdfs, state: GroupState):
         late = [t for t in times if t > sub + PROMPT_WINDOW_US]
         yield pd.DataFrame([[key[0], len(prompt), len(late), min(prompt) if prompt else None]],
                            columns=["query_id", "prompt_clicks", "late_clicks", "first_click_us"])
-
-
-STAGED_QUERY = ("query_id bigint, query_day int, user_id bigint, session_id bigint, "
-                "result_count int, response_time_ms int, is_reformulation boolean, click_count bigint")
-
-
-def staged_query_rows(key, pdfs, state: GroupState):
-    _, after, changed = _fold(state, pdfs)
-    if changed and after["has_query"]:
-        yield pd.DataFrame([[key[0], _int(after["query_day"]), _int(after["user_id"]),
-                             _int(after["session_id"]), _int(after["result_count"]),
-                             _int(after["response_time_ms"]), after["is_reformulation"],
-                             len(after["clicks"])]],
-                           columns=["query_id", "query_day", "user_id", "session_id",
-                                    "result_count", "response_time_ms", "is_reformulation",
-                                    "click_count"])
-
-
-def fold_by_query(events: DataFrame, func, output_schema: str) -> DataFrame:
-    return events.groupBy("query_id").applyInPandasWithState(
-        func, output_schema, QUERY_STATE, "update", GroupStateTimeout.NoTimeout)
