@@ -20,3 +20,9 @@ def _state_operators(spark, scratch, monkeypatch, job):
 def test_click_attribution(spark, scratch, monkeypatch):
     operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.click_attribution(spark, scratch, target))
     assert operators == {"dedupe", "stateStoreSave"}
+
+
+def test_daily_summary(spark, scratch, monkeypatch):
+    operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.daily_summary(
+        spark, scratch, log["sessions"], log["users"], target))
+    assert operators == {"dedupe", "stateStoreSave"}
