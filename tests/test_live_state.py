@@ -26,3 +26,8 @@ def test_daily_summary(spark, scratch, monkeypatch):
     operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.daily_summary(
         spark, scratch, log["sessions"], log["users"], target))
     assert operators == {"dedupe", "stateStoreSave"}
+
+
+def test_live_kpis(spark, scratch, monkeypatch):
+    operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.live_kpis(spark, scratch, target))
+    assert operators == {"dedupe", "stateStoreSave"}
