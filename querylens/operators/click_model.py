@@ -13,10 +13,12 @@ round is then two grouped sums over that table:
     θ_r  ← Σ examined / Σ n      over the rank's rows
     α_qd ← Σ attractive / Σ n    over the (text, domain) rows
 
-The statistics are hash-partitioned on (text, domain) once, so the α join
-and the α sums of every round reuse that partitioning; θ has one row per
-rank and is broadcast after a size check. Each round's θ and α are written
-to the checkpoint folder and read back, which cuts lineage.
+Items with the same counts at the same ranks have the same α in every round. So the rounds
+run over the distinct sets of counts ("profiles"), numbered and weighted by how many items
+share them, and texts and domains are stored once, not in every round. The counts are
+hash-partitioned on the profile once, so the α join and the α sums of every round reuse that
+partitioning; θ has one row per rank and is broadcast after a size check. Each round's θ and
+α are written to the checkpoint folder and read back, which cuts lineage.
 """
 
 from __future__ import annotations
@@ -33,15 +35,6 @@ ITEM = ["query_text_normalized", "domain"]
 MAX_BROADCAST_RANKS = 100_000
 
 
-def _join_items(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join on (text, domain) treating NULL text as a value of its own."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
-    l_aliased = left.alias("_l")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r_{c}")) for c in ITEM]
-    extra = [F.col(f"_r_{c}").alias(c) for c in right.columns if c not in ITEM]
-    return l_aliased.join(renamed, cond).select(*[F.col(f"_l.{c}") for c in left.columns], *extra)
-
-
 def impression_stats(results: DataFrame, clicks: DataFrame, queries: DataFrame) -> DataFrame:
     """Per (rank, text, domain): impressions ``n`` and clicked impressions ``c``."""
     clicked = (distinct_clicks_by(clicks, "result_id").select("result_id").distinct()
@@ -63,31 +56,36 @@ def fit_position_model(stats: DataFrame, rounds: int = 30, init: float = 0.5) ->
     probability``.
     """
     checkpoint_root(stats.sparkSession)
-    data = stats.repartition(*ITEM).checkpoint()
-    theta = materialize(data.groupBy("rank").agg(F.sum("n").alias("impressions"),
-                                                 F.sum("c").alias("clicks"))
+    shown = F.array_sort(F.collect_list(F.struct("rank", "n", "c")))
+    items = materialize(stats.groupBy(*ITEM).agg(F.sum("n").alias("impressions"), F.sum("c").alias("clicks"),
+                                                 shown.alias("shown")), "click-model")
+    profiles = materialize(items.groupBy("shown").agg(F.count(F.lit(1)).alias("items"))
+                           .withColumn("profile", F.monotonically_increasing_id()), "click-model")
+    data = profiles.select("profile", "items", F.inline("shown")).repartition("profile").checkpoint()
+    theta = materialize(data.groupBy("rank").agg(F.sum(F.col("n") * F.col("items")).alias("impressions"),
+                                                 F.sum(F.col("c") * F.col("items")).alias("clicks"))
                         .withColumn("theta", F.lit(init)), "click-model")
-    alpha = materialize(data.groupBy(*ITEM).agg(F.sum("n").alias("impressions"),
-                                                F.sum("c").alias("clicks"))
-                        .withColumn("alpha", F.lit(init)), "click-model")
+    alpha = materialize(profiles.select("profile", F.lit(init).alias("alpha")), "click-model")
     # The set of ranks is fixed across rounds, so its size is checked once.
     small_ranks = row_count_at_most(theta, MAX_BROADCAST_RANKS)
     for _ in range(rounds):
         t = theta.select("rank", "theta")
         t = F.broadcast(t) if small_ranks else t
-        joined = _join_items(data, alpha.select(*ITEM, "alpha")).join(t, "rank")
+        joined = data.join(alpha, "profile").join(t, "rank")
         th, al = F.col("theta"), F.col("alpha")
         unclicked = F.col("n") - F.col("c")
         denom = F.lit(1.0) - th * al
         examined = F.col("c") + unclicked * F.when(denom > 0, th * (1 - al) / denom).otherwise(0.0)
         attractive = F.col("c") + unclicked * F.when(denom > 0, al * (1 - th) / denom).otherwise(0.0)
-        step = joined.select("rank", *ITEM, "n", examined.alias("_ex"), attractive.alias("_at"))
-        new_theta = step.groupBy("rank").agg((F.sum("_ex") / F.sum("n")).alias("theta"))
-        new_alpha = step.groupBy(*ITEM).agg((F.sum("_at") / F.sum("n")).alias("alpha"))
+        step = joined.select("rank", "profile", "items", "n", examined.alias("_ex"), attractive.alias("_at"))
+        new_theta = step.groupBy("rank").agg(
+            (F.sum(F.col("_ex") * F.col("items")) / F.sum(F.col("n") * F.col("items"))).alias("theta"))
+        new_alpha = step.groupBy("profile").agg((F.sum("_at") / F.sum("n")).alias("alpha"))
         theta = materialize(theta.drop("theta").join(new_theta, "rank"), "click-model")
-        alpha = materialize(_join_items(alpha.drop("alpha"), new_alpha), "click-model")
+        alpha = materialize(new_alpha, "click-model")
     examination = theta.select("rank", "impressions", "clicks", F.col("theta").alias("probability"))
-    attractiveness = alpha.select(*ITEM, "impressions", "clicks", F.col("alpha").alias("probability"))
+    fitted = profiles.join(alpha, "profile").select("shown", F.col("alpha").alias("probability"))
+    attractiveness = items.join(fitted, "shown").select(*ITEM, "impressions", "clicks", "probability")
     return examination, attractiveness
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from querylens.operators import click_model
 from querylens.operators.click_model import fit_position_model
 
 
@@ -47,3 +48,12 @@ def test_em_matches_python(spark):
         assert abs(row["probability"] - alpha_p[(row["query_text_normalized"], row["domain"])]) < 1e-9
     fitted = {row["rank"]: row["probability"] for row in theta_s.collect()}
     assert fitted[1] > fitted[2] > fitted[3] > fitted[4]
+
+
+def test_texts_are_stored_once_whatever_the_number_of_rounds(spark, monkeypatch):
+    stored, materialize = [], click_model.materialize
+    monkeypatch.setattr(click_model, "materialize", lambda df, purpose: (stored.append(df.columns), materialize(df, purpose))[1])
+    stats = spark.createDataFrame([(1, "a", "x.test", 4, 1), (2, "a", "x.test", 4, 0), (1, None, "x.test", 4, 1)],
+                                  "rank int, query_text_normalized string, domain string, n long, c long")
+    fit_position_model(stats, rounds=3)
+    assert sum("query_text_normalized" in columns for columns in stored) == 1
