@@ -28,10 +28,11 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_unique_users(queries: DataFrame) -> DataFrame:
     """Per date: exact distinct queries and an estimate of distinct searching users."""
     rows = queries.select("query_id", "user_id", utc_date(F.col("submitted_at")).alias("query_date"))
-    per_date = rows.groupBy("query_date").agg(
-        F.count_distinct("query_id").alias("queries"),
-        F.approx_count_distinct("user_id", SKETCH_RSD).alias("_estimate"))
-    small = per_date.where(F.col("_estimate") <= EXACT_BELOW).select("query_date")
+    # In one aggregation with the exact count, Spark would keep a sketch for every single query.
+    counts = rows.groupBy("query_date").agg(F.count_distinct("query_id").alias("queries"))
+    estimates = rows.groupBy("query_date").agg(F.approx_count_distinct("user_id", SKETCH_RSD).alias("_estimate"))
+    per_date = counts.join(estimates, "query_date")
+    small = estimates.where(F.col("_estimate") <= EXACT_BELOW).select("query_date")
     exact = (rows.where(F.col("user_id").isNotNull())
              .join(small, "query_date", "left_semi")
              .groupBy("query_date").agg(F.count_distinct("user_id").alias("_exact")))

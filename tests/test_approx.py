@@ -50,3 +50,9 @@ def test_top_texts_cover_heavy_hitters(spark, sf001):
             assert text not in got
     for text, c in got.items():
         assert abs(c - truth[text]) <= 0.001 * n
+
+
+def test_user_sketches_are_kept_per_day_not_per_query(spark, sf001):
+    plan = approx.approx_daily_unique_users(LogTables(spark, sf001).queries)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate(keys=" in line]
+    assert sketches and not any("query_id" in line.split("functions=")[0] for line in sketches)
