@@ -11,7 +11,7 @@ from pyspark.sql.types import (ByteType, DataType, DateType, DecimalType, Intege
 
 from querylens import schemas
 from querylens.functions import utc_date
-from querylens.sources.tables import table_path
+from querylens.sources.tables import distinct_rows, table_path
 
 _INTEGRAL_WIDTH = {ByteType: 1, ShortType: 2, IntegerType: 4, LongType: 8}
 
@@ -47,6 +47,16 @@ def check_schema(name: str, found: StructType, declared: StructType) -> None:
         raise SchemaMismatch("; ".join(problems))
 
 
+def typed_rows(raw: DataFrame, declared: StructType) -> DataFrame:
+    """``raw`` with its declared types, each exact row once.
+
+    Rows are first distributed by their id, the first column, so that no task has to hold
+    the distinct rows of a whole input file.
+    """
+    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    return distinct_rows(typed, declared.fieldNames()[0])
+
+
 def ingest_raw_log(spark: SparkSession, source_root: str, target_root: str,
                    names: tuple[str, ...] = tuple(schemas.RAW_LOG)) -> DataFrame:
     """Load the raw log tables with their declared schemas and store each one.
@@ -66,9 +76,8 @@ def ingest_raw_log(spark: SparkSession, source_root: str, target_root: str,
     for name in names:
         declared = schemas.RAW_LOG[name]
         read_obs, load_obs = Observation(f"{name}_read"), Observation(f"{name}_loaded")
-        typed = raw[name].observe(read_obs, F.count(F.lit(1)).alias("n")).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
-        loaded = typed.dropDuplicates().observe(load_obs, F.count(F.lit(1)).alias("n"))
+        read = raw[name].observe(read_obs, F.count(F.lit(1)).alias("n"))
+        loaded = typed_rows(read, declared).observe(load_obs, F.count(F.lit(1)).alias("n"))
         loaded.write.mode("overwrite").parquet(f"{target_root}/{name}")
         counts.append((name, int(read_obs.get["n"]), int(load_obs.get["n"])))
     return spark.createDataFrame(counts, "tbl string, rows_read bigint, rows_loaded bigint")
