@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from querylens.functions import utc_date
 from querylens.operators import approx
 from querylens.sources import LogTables
+from tests.fixture import frames
 
 
 def test_daily_unique_users_within_bounds(spark, sf001):
@@ -52,7 +53,7 @@ def test_top_texts_cover_heavy_hitters(spark, sf001):
         assert abs(c - truth[text]) <= 0.001 * n
 
 
-def test_user_sketches_are_kept_per_day_not_per_query(spark, sf001):
-    plan = approx.approx_daily_unique_users(LogTables(spark, sf001).queries)._jdf.queryExecution().executedPlan().toString()
+def test_user_sketches_are_kept_per_day_not_per_query(spark):
+    plan = approx.approx_daily_unique_users(frames(spark)["queries"])._jdf.queryExecution().executedPlan().toString()
     sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line and "Aggregate(keys=" in line]
     assert sketches and not any("query_id" in line.split("functions=")[0] for line in sketches)
