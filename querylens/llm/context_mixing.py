@@ -29,8 +29,10 @@ SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 GATES = 12
 LEVELS = 33
-# Distinct words that the mixing weights are fitted on, at most about.
-SAMPLE = 100_000
+# Distinct words that one task fits mixing weights on, on average. Every word is in one such portion.
+PORTION = 100_000
+# Bytes of words whose bits are shuffled together before the weights learn from them.
+FIT_BYTES = 20_000
 # Longest run of words that is counted: a word and the three before it.
 LONGEST = 4
 # Runs whose counts one task compares at once, on average. The number of buckets follows from it.
@@ -99,21 +101,31 @@ def _refine(refined: np.ndarray, gate: np.ndarray, mixed: np.ndarray) -> np.ndar
     return np.clip((1 / (1 + np.exp(-np.clip(mixed, -30, 30))) + refined[gate, _level(mixed)]) / 2, 1e-7, 1 - 1e-7)
 
 
-def fit_mixing(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: int = 4096) -> Speller:
-    """Weights and adaptive map, learnt online from one pass over ``words``.
+def _start() -> tuple[np.ndarray, np.ndarray]:
+    """The mixing weights before any bit was seen, and how often each level came true."""
+    weights = np.full((GATES, len(ORDERS) + 1), 0.3)
+    weights[:, -1] = 0
+    at = 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 2))
+    return weights, np.repeat(np.stack([1 - at, at], axis=1)[None], GATES, axis=0) * 4
+
+
+def _learn(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mixing weights learnt online from one pass over ``words``, with the bits seen per gate
+    and how often each level of a gate was followed by a zero or a one.
 
     The words are among those counted, so each bit is predicted from the counts without itself.
     """
-    weights = np.full((GATES, len(ORDERS) + 1), 0.3)
-    weights[:, -1] = 0
-    hits = np.stack([1 - (at := 1 / (1 + np.exp(-(np.arange(LEVELS) - LEVELS // 2) / 2))), at], axis=1)
-    hits = np.repeat(hits[None], GATES, axis=0) * 4
+    weights, _ = _start()
+    seen, hits = np.zeros(GATES, np.int64), np.zeros((GATES, LEVELS, 2), np.int64)
     shuffle = np.random.Generator(np.random.PCG64(1)).permutation
-    shuffled = [words[k] for k in shuffle(len(words))]
-    for first in range(0, len(words), 2_000):
-        data, begin, _ = _joined(shuffled[first:first + 2_000])
-        parts = list(_bits(data, begin, textbytes.SpanHasher(data)))
-        slots, bits = np.concatenate([s for s, _ in parts], axis=1), np.concatenate([b for _, b in parts])
+    data, begin, _ = _joined([words[k] for k in shuffle(len(words))])
+    for first in range(0, len(data), FIT_BYTES):
+        # The longest context of the first byte lies before it.
+        back = min(first, max(ORDERS))
+        part = slice(first - back, first + FIT_BYTES)
+        near = data[part]
+        parts = list(_bits(near, np.maximum(begin[part] - (first - back), 0), textbytes.SpanHasher(near)))
+        slots, bits = np.concatenate([s[:, back:] for s, _ in parts], axis=1), np.concatenate([b[back:] for _, b in parts])
         order = shuffle(len(bits))
         for at in range(0, len(order), block):
             chosen = order[at:at + block]
@@ -123,13 +135,49 @@ def fit_mixing(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block
             gate = _gate((zeros + ones)[-1])
             mixed = (weights[gate].T * inputs).sum(axis=0)
             error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-            size = np.maximum(np.bincount(gate, minlength=GATES), 1)
+            size = np.bincount(gate, minlength=GATES)
             for k, values in enumerate(inputs):
-                weights[:, k] += rate * np.bincount(gate, error * values, minlength=GATES) / np.sqrt(size)
+                weights[:, k] += rate * np.bincount(gate, error * values, minlength=GATES) / np.sqrt(np.maximum(size, 1))
+            seen += size
             np.add.at(hits, (gate, _level(mixed), bit), 1)
+    return weights, seen, hits
+
+
+def _speller(counts: np.ndarray, weights: np.ndarray, hits: np.ndarray) -> Speller:
+    hits = hits + _start()[1]
     return Speller(counts, weights, hits[:, :, 1] / hits.sum(axis=2))
 
 
+def fit_mixing(counts: np.ndarray, words: list[bytes]) -> Speller:
+    """Weights and adaptive map, learnt from one pass over ``words``."""
+    weights, _, hits = _learn(counts, words)
+    return _speller(counts, weights, hits)
+
+
+def _learn_all(vocabulary: DataFrame, distinct: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What :func:`_learn` returns, learnt from every word of ``vocabulary`` by many tasks.
+
+    Each task learns from a portion of the words. A gate's weights are the mean over all
+    portions, in which each counts by the bits that it saw at this gate.
+    """
+    shared = vocabulary.sparkSession.sparkContext.broadcast(counts)
+    portions = -(-distinct // PORTION) or 1
+
+    def learn(portion: pa.Table) -> pa.Table:
+        weights, seen, hits = _learn(shared.value, sorted(portion["word"].to_pylist()))
+        found = np.concatenate((seen[:, None], weights * seen[:, None], hits.reshape(GATES, -1)), axis=1).ravel()
+        return pa.table({"cell": np.arange(len(found)), "total": found})
+
+    sums = (vocabulary.select("word", F.pmod(F.xxhash64("word"), F.lit(portions)).alias("portion"))
+            .groupBy("portion").applyInArrow(learn, "cell long, total double")
+            .groupBy("cell").agg(F.sum("total").alias("total")).toArrow())
+    found = np.zeros(GATES * (len(ORDERS) + 2 + 2 * LEVELS))
+    found[sums["cell"].to_numpy()] = sums["total"].to_numpy()
+    seen, weights, hits = np.split(found.reshape(GATES, -1), [1, len(ORDERS) + 2], axis=1)
+    weights = np.where(seen > 0, weights / np.maximum(seen, 1), _start()[0])
+    return weights, seen[:, 0], hits.reshape(GATES, LEVELS, 2)
+
+
 def _unique_words(texts: textbytes.Texts) -> tuple[textbytes.Spans, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
     """All words, their distinct hashes, which hash each word has, how often each occurs, and its bytes."""
     data = textbytes.LOWER[texts.data]
@@ -291,35 +339,34 @@ def _answer(sent: pa.Table) -> pa.Table:
     return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"], "size": sent["size"], "n": pa.array(answers, pa.binary())})
 
 
-def _context_weights(docs: DataFrame, tokens: int) -> np.ndarray:
-    """For each length of context and gate: how often what follows it has followed it before.
+def _context_gate(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(seen), GATES - 1).astype(np.int64)
 
-    Every occurrence is judged by the others. All contexts count, or in a large corpus a
-    64th of them with all that follows them.
-    """
-    limit = np.uint64(int(max(1 / 64, min(1.0, 1e6 / max(tokens, 1))) * ((1 << 64) - 1025)))
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in textbytes.steps(batches, "text"):
-            runs = _Tokens.of(texts).runs
-            for k in range(1, LONGEST):
-                context, run = runs[k - 1, :-1], runs[k, 1:]
-                chosen = (run != 0) & (textbytes.scramble(context) <= limit)
-                run, first, times = np.unique(run[chosen], return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(run), k)), pa.array(context[chosen][first].view(np.int64)),
-                     pa.array(run.view(np.int64)), pa.array(times)], ["words", "context", "run", "n"])
+def _followed(tokens: _Tokens, times: np.ndarray, learnt: np.ndarray) -> np.ndarray:
+    """For each length of context and gate: how many training tokens follow a context that
+    occurs elsewhere too, and how many of them follow it nowhere else."""
+    found = np.zeros((2, LONGEST, GATES), np.int64)
+    for k in range(1, LONGEST):
+        at = np.flatnonzero((tokens.runs[k] != 0) & learnt)
+        at = at[times[k - 1, at - 1] > 1]
+        gate = _context_gate(times[k - 1, at - 1])
+        found[0, k] = np.bincount(gate, minlength=GATES)
+        found[1, k] = np.bincount(gate[times[k, at] == 1], minlength=GATES)
+    return found
 
-    gate = F.least(F.floor(F.log2("n")), F.lit(GATES - 1)).cast("int")
-    found = (docs.mapInArrow(follow, "words long, context long, run long, n long")
-             .groupBy("words", "context", "run").agg(F.sum("n").alias("n"))
-             .groupBy("words", "context").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("new"))
-             .where("n > 1").groupBy("words", gate.alias("gate")).agg(F.sum("n").alias("n"), F.sum("new").alias("new")).collect())
-    weights = np.zeros((LONGEST, GATES))
-    for r in found:
-        # A context seen n times was seen n - 1 times by each of its occurrences.
-        weights[r["words"], r["gate"]] = min((r["n"] - r["new"]) / (r["n"] + 1), 0.999)
-    return weights
+
+def _context_weights(matched: DataFrame) -> np.ndarray:
+    """For each length of context and gate: how often what follows it has followed it before.
+
+    Every occurrence in the training texts is judged by all the others.
+    """
+    sums = matched.select(F.posexplode("followed").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    found = np.zeros(2 * LONGEST * GATES)
+    for r in sums:
+        found[r["cell"]] = r["n"]
+    n, new = found.reshape(2, LONGEST, GATES)
+    return np.minimum((n - new) / (n + 1), 0.999)
 
 
 def _by_context(runs: np.ndarray, times: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -328,7 +375,7 @@ def _by_context(runs: np.ndarray, times: np.ndarray, weights: np.ndarray) -> tup
     for k in range(1, LONGEST):
         at = np.flatnonzero((runs[k] != 0) & (np.append(0, times[k - 1, :-1]) > 0))
         seen = times[k - 1, at - 1]
-        weight = weights[k, np.minimum(np.log2(seen), GATES - 1).astype(np.int64)]
+        weight = weights[k, _context_gate(seen)]
         added[at] = weight * times[k, at] / seen + (1 - weight) * added[at]
         left[at] *= 1 - weight
     return added, left
@@ -392,25 +439,35 @@ def score_marked(docs: DataFrame) -> DataFrame:
     spelling_share = discount * distinct / tokens if tokens else 1.0
     base = tokens + 0.5 * (distinct + 1)
 
-    share = min(1.0, SAMPLE / max(sizes[1], 1))
-    sample = (vocabulary.where(F.length("word") <= 100).where(F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int(share * (1 << 30)))
-              .select("word").toArrow()["word"].to_pylist())
-    speller = fit_mixing(_bit_counts(vocabulary), [*sorted(sample), b""])
-    known = docs.sparkSession.sparkContext.broadcast((speller, _context_weights(train, tokens), _repeat_rates(train)))
+    counts = _bit_counts(vocabulary)
+    weights, _, hits = _learn_all(vocabulary, sizes[1], counts)
+    speller = _speller(counts, weights, hits)
 
     chunks = _in_chunks(docs.select("doc_id", "text", "learnt", "scored"))
     text_bytes = chunks.agg(F.sum("size")).first()[0] or 0
     bits = (LONGEST * max(tokens, text_bytes // 6) // BUCKET).bit_length()
     answers = _send_runs(chunks, bits).groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, size long, n binary")
 
-    def score(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        model, weights, rates = known.value
+    def match(chunk: pa.Table, answered: pa.Table) -> pa.Table:
         docs = _thawed(chunk["docs"][0].as_py())
-        texts = textbytes.read_texts(docs.column("text"))
-        rows, t = len(texts), _Tokens.of(texts)
+        t = _Tokens.of(textbytes.read_texts(docs.column("text")))
         answered = answered.sort_by("bucket")
         times = np.concatenate([_unpacked(n, size) for n, size in zip(answered["n"].to_pylist(), answered["size"].to_pylist())])
         times = np.where(t.runs == 0, 0, times.astype(np.int64)[_distinct_runs(t, bits)[1]])
+        followed = _followed(t, times, docs.column("learnt").to_numpy(zero_copy_only=False)[t.row])
+        return pa.table({"docs": chunk["docs"], "times": pa.array([_packed(times.ravel())], pa.binary()),
+                         "followed": pa.array([followed.ravel()])})
+
+    matched = stored(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        match, "docs binary, times binary, followed array<bigint>"), "matched-texts")
+    known = docs.sparkSession.sparkContext.broadcast((speller, _context_weights(matched), _repeat_rates(train)))
+
+    def score(packed: bytes, packed_times: bytes) -> pa.RecordBatch:
+        model, weights, rates = known.value
+        docs = _thawed(packed)
+        texts = textbytes.read_texts(docs.column("text"))
+        rows, t = len(texts), _Tokens.of(texts)
+        times = _unpacked(packed_times, t.runs.size).astype(np.int64).reshape(t.runs.shape)
         count, spelling = times[0], model.log10(*_joined(t.spelt))[t.which]
         added, left = _by_context(t.runs, times, weights)
         with np.errstate(divide="ignore"):
@@ -424,16 +481,21 @@ def score_marked(docs: DataFrame) -> DataFrame:
         ends_at = np.searchsorted(t.words.row, np.arange(rows), "right")
         chance[is_end] += np.where(t.words.per_row(rows) > 1, again[1][ends_at], 0)
         total = np.bincount(t.row, chance, minlength=rows) / np.log(10)
-        return pa.table({
+        return pa.RecordBatch.from_pydict({
             "doc_id": docs.column("doc_id"), "n_tokens": pa.array(np.bincount(t.row, minlength=rows)),
             "n_known": pa.array(np.bincount(t.row[count > 0], minlength=rows)),
             "train_tokens": pa.array(np.full(rows, tokens)),
             "base_score": pa.array(np.bincount(t.row, np.log10((count + 0.5) / base), minlength=rows)),
             "score": pa.array(total), "bits_per_byte": pa.array(-total / np.log10(2) / np.maximum(np.diff(texts.starts), 1))}).filter(docs.column("scored"))
 
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, times in zip(batch.column("docs"), batch.column("times")):
+                yield score(packed.as_py(), times.as_py())
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
+    return matched.select("docs", "times").mapInArrow(
+        score_all, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,34 @@ def test_spelling_probabilities_of_single_letters_add_up_to_less_than_one():
     assert (10 ** model.log10(*module._joined(words))).sum() <= 1 + 1e-9
 
 
+def test_mixing_weights_learn_from_every_word(spark):
+    # 120,000 made-up words and a long one.
+    words = [b"%x" % (k * 7919) for k in range(120_000)] + [b"y" * 70_000]
+    vocabulary = spark.createDataFrame([(w,) for w in words], "word binary")
+    _, seen, hits = module._learn_all(vocabulary, len(words), module._bit_counts(vocabulary))
+    assert seen.sum() == hits.sum() == 8 * sum(len(w) + 1 for w in words)
+
+
+def test_context_weights_count_every_context(spark, monkeypatch):
+    rng = random.Random(4)
+    letters = [chr(97 + k) for k in range(26)]
+    training = [" ".join(rng.choices(letters, k=4_000)) for _ in range(300)]
+    runs = [Counter() for _ in range(module.LONGEST + 1)]
+    for text in training:
+        tokens = [*text.split(), ""]
+        for size in range(1, module.LONGEST + 1):
+            runs[size].update(zip(*(tokens[k:] for k in range(size))))
+    want = np.zeros((2, module.LONGEST, module.GATES))
+    for size in range(2, module.LONGEST + 1):
+        for run, n in runs[size].items():
+            if (seen := runs[size - 1][run[:-1]]) > 1:
+                want[:, size - 1, min(int(math.log2(seen)), module.GATES - 1)] += n, n == 1
+    got, weigh = [], module._context_weights
+    monkeypatch.setattr(module, "_context_weights", lambda matched: got.append(weigh(matched)) or got[0])
+    score_texts(table(spark, ["a b"]), table(spark, training))
+    assert np.allclose(got[0], np.minimum((want[0] - want[1]) / (want[0] + 1), 0.999), atol=1e-4)
+
+
 def test_nothing_to_learn_or_to_score(spark):
     empty = spark.createDataFrame([], SCHEMA)
     rows = score_texts(table(spark, ["a b", None]), empty).collect()
