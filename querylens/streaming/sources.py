@@ -30,8 +30,14 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap, for new streaming queries."""
+    """Keep streaming state in RocksDB, off the JVM heap, for new streaming queries.
+
+    A batch stores its changes, not whole database files, and does not look up every key it
+    writes just to keep a count of all keys.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType,

@@ -2,9 +2,9 @@
 
 Queries and clicks arrive as two streams in any relative order, with
 repeats and unbounded lateness, so a stream-stream join with a watermark
-would drop data. Instead both streams are unioned into one event stream,
-repeats are dropped, and a streaming aggregation by ``query_id`` keeps each
-query's fields and its clicks. Every batch emits the queries it touched as
+would drop data. Instead both streams are unioned into one event stream, and
+a streaming aggregation by ``query_id`` keeps each query's fields and its
+clicks, each as first delivered. Every batch emits the queries it touched as
 they are now. All of it runs as DataFrame operations: a call of Python per
 query would take longer than the rest of the job.
 
@@ -30,14 +30,17 @@ QUERY_FIELDS = ("user_id", "session_id", "submitted_at", "result_count", "respon
 def queries_with_clicks(queries: DataFrame, clicks: DataFrame) -> DataFrame:
     """Per query id that a batch touches: ``query`` with its fields, NULL until it arrives, and all its ``clicks``.
 
-    Both also hold in ``batch_at`` the time of the batch that brought them.
+    Both also hold in ``batch_at`` the time of the batch that brought them first. Repeats are
+    told apart inside the query's own state: a state of all ids seen would cost more than the rest.
     """
     batch_at = F.current_timestamp().alias("batch_at")
-    q = queries.select("query_id", F.lit(True).alias("is_query"), F.lit(None).cast("bigint").alias("click_id"),
-                       F.struct(*QUERY_FIELDS, batch_at).alias("query"))
-    c = clicks.select("query_id", F.lit(False).alias("is_query"), "click_id", F.struct("clicked_at", batch_at).alias("click"))
-    return (q.unionByName(c, allowMissingColumns=True).dropDuplicates(["query_id", "is_query", "click_id"])
-            .groupBy("query_id").agg(F.max("query").alias("query"), F.collect_list("click").alias("clicks")))
+    q = queries.select("query_id", F.struct(batch_at, *QUERY_FIELDS).alias("query"))
+    c = clicks.select("query_id", F.struct("click_id", batch_at, "clicked_at").alias("click"))
+    rows = q.unionByName(c, allowMissingColumns=True).groupBy("query_id").agg(
+        F.min("query").alias("query"), F.array_sort(F.collect_set("click")).alias("delivered"))
+    first = F.filter("delivered", lambda click, at: (at == 0) | ~click["click_id"].eqNullSafe(
+        F.get("delivered", at - 1)["click_id"]))
+    return rows.select("query_id", "query", first.alias("clicks"))
 
 
 def _counts(present: Column, clicks: Column) -> dict[str, Column]:

@@ -19,15 +19,27 @@ def _state_operators(spark, scratch, monkeypatch, job):
 
 def test_click_attribution(spark, scratch, monkeypatch):
     operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.click_attribution(spark, scratch, target))
-    assert operators == {"dedupe", "stateStoreSave"}
+    assert operators == {"stateStoreSave"}
 
 
 def test_daily_summary(spark, scratch, monkeypatch):
     operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.daily_summary(
         spark, scratch, log["sessions"], log["users"], target))
-    assert operators == {"dedupe", "stateStoreSave"}
+    assert operators == {"stateStoreSave"}
 
 
 def test_live_kpis(spark, scratch, monkeypatch):
     operators = _state_operators(spark, scratch, monkeypatch, lambda log, target: live.live_kpis(spark, scratch, target))
-    assert operators == {"dedupe", "stateStoreSave"}
+    assert operators == {"stateStoreSave"}
+
+
+def test_repeats_in_later_batches_change_no_count(spark, scratch):
+    log = frames(spark)
+    for part in range(2):
+        for name in ("queries", "click_events"):
+            log[name].coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+        kpis = live.live_kpis(spark, scratch, live.LiveStore(f"{scratch}/live"), max_files_per_trigger=1).first()
+        times = live.click_attribution(spark, scratch, live.LiveStore(f"{scratch}/live"), max_files_per_trigger=1).collect()
+        if part == 0:
+            first = kpis, sorted(times)
+    assert (kpis, sorted(times)) == first
