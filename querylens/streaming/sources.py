@@ -14,7 +14,8 @@ inferred and files are taken in arrival order. Sinks are exactly-once:
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,6 +67,22 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+@contextmanager
+def adaptive_writes(spark: SparkSession) -> Iterator[None]:
+    """Let Spark size the files of what a batch writes.
+
+    A stream with state turns adaptive execution off in its session, as its state must keep
+    its partitions. By the time a batch is handed over its state is planned, but without
+    adaptive execution Spark ignores the hint to rebalance rows over files.
+    """
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 @dataclass(frozen=True)
 class Changelog:
     """Per-batch rows of a keyed live table, with its latest-value view.
@@ -86,13 +103,14 @@ class Changelog:
         return f"{self.path}.snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Without this every task would write a file of its own into every partition.
-        rows = batch.hint("rebalance", *self.partition_by) if self.partition_by else batch
-        (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by, "_batch").parquet(self.path))
-        if (batch_id + 1) % self.compact_every == 0:
-            self._compact(batch.sparkSession, batch_id)
+        with adaptive_writes(batch.sparkSession):
+            # Without this every task would write a file of its own into every partition.
+            rows = batch.hint("rebalance", *self.partition_by) if self.partition_by else batch
+            (rows.withColumn("_batch", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*self.partition_by, "_batch").parquet(self.path))
+            if (batch_id + 1) % self.compact_every == 0:
+                self._compact(batch.sparkSession, batch_id)
 
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
         """Store the rows that are current after ``batch_id`` as a snapshot."""

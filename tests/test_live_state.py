@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from querylens.streaming import live
+from querylens.streaming.sources import Changelog
 from tests.fixture import frames
 
 
@@ -43,3 +48,15 @@ def test_repeats_in_later_batches_change_no_count(spark, scratch):
         if part == 0:
             first = kpis, sorted(times)
     assert (kpis, sorted(times)) == first
+
+
+def test_a_batch_writes_few_files_per_day(spark, scratch):
+    """Also where the session of the stream has turned adaptive execution off."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(0, 1000, 1, 8).select("id", (F.col("id") % 5).alias("day"))
+    log = Changelog(f"{scratch}/log", ["id"], ["day"])
+    log.write_batch(rows, 0)
+    assert len(glob.glob(f"{log.path}/day=*/_batch=0/*.parquet")) == 5
+    assert log.latest(spark).count() == 1000
+    assert session.conf.get("spark.sql.adaptive.enabled") == "false"
