@@ -43,7 +43,11 @@ class StoredLog:
     def load(self, name: str, rows: DataFrame) -> None:
         """Store a table's rows, repeats included."""
         division = F.pmod(F.xxhash64(DIVIDED_BY[name]), F.lit(self.divisions)).cast("int")
-        store.replace_partitions(self.spark, self.path(name), rows.withColumn("division", division), ["division"], self.schema(name))
+        self.replace(name, rows.withColumn("division", division))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Store new rows for the divisions in ``rows``. Divisions are few, so whole rows are not shuffled for them."""
+        store.replace_partitions(self.spark, self.path(name), rows, ["division"], self.schema(name), gather=False)
 
 
 def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
@@ -85,7 +89,7 @@ def erase_expired(log: StoredLog, cutoff: dt.datetime) -> DataFrame:
         touched = [r.division for r in found if 0 < r.gone < r.n]
         if touched:
             kept = marked.where(F.col("division").isin(touched) & ~F.col("erased"))
-            store.replace_partitions(spark, log.path(name), kept.select(*log.schema(name).fieldNames()), ["division"], log.schema(name))
+            log.replace(name, kept.select(*log.schema(name).fieldNames()))
         # A division that loses all its rows has none to replace them with.
         for r in found:
             if r.gone == r.n:

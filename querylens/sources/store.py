@@ -102,14 +102,19 @@ def _read_marker(spark: SparkSession, path: str) -> dict | None:
     return json.loads(text)
 
 
+def _write_partitions(rows: DataFrame, table: str, partition_by: Sequence[str], gather: bool) -> None:
+    """Overwrite the partitions present in ``rows``; with ``gather``, few tasks write each of them."""
+    rows = rows.hint("rebalance", *partition_by) if gather else rows
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table))
+
+
 def _commit(spark: SparkSession, table: str, stage: str, partition_by: Sequence[str],
-            schema: StructType | None) -> None:
+            schema: StructType | None, gather: bool = True) -> None:
     staged = read_stored(spark, stage, schema)
     if staged is None:
         return
-    (staged.hint("rebalance", *partition_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table))
+    _write_partitions(staged, table, partition_by, gather)
 
 
 def recover(spark: SparkSession, table: str, schema: StructType | None = None) -> list[str]:
@@ -131,22 +136,22 @@ def recover(spark: SparkSession, table: str, schema: StructType | None = None) -
 
 def replace_partitions(spark: SparkSession, table: str, content: DataFrame,
                        partition_by: Sequence[str], schema: StructType | None = None,
-                       commit: bool = True, direct_if_new: bool = True) -> str:
+                       commit: bool = True, direct_if_new: bool = True, gather: bool = True) -> str:
     """Replace the partitions present in ``content`` with it; others stay.
 
     Returns the run id. With ``commit=False`` the content is only staged
     (the first phase), as a stop between the phases would leave it. A table
     that does not exist yet is written in place unless ``direct_if_new`` is
     off; callers that check for the table's existence to decide whether to
-    write it at all (such as seeding) turn it off.
+    write it at all (such as seeding) turn it off. ``gather`` shuffles all rows
+    to keep files few; without it every task writes a file into each partition
+    it has rows of, which suits large content in few partitions.
     """
     run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     if commit and direct_if_new and not exists(spark, table):
         # A new table has no rows to protect: write it in place. A stop part-way
         # leaves the folder, so the next write takes the two-phase path.
-        (content.hint("rebalance", *partition_by)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(table))
+        _write_partitions(content, table, partition_by, gather)
         return run
     recover(spark, table, schema)
     stage = f"{table}/_staging/{run}"
@@ -154,7 +159,7 @@ def replace_partitions(spark: SparkSession, table: str, content: DataFrame,
     _marker(spark, f"{table}/_pending/{run}", stage, partition_by)
     if not commit:
         return run
-    _commit(spark, table, stage, partition_by, schema)
+    _commit(spark, table, stage, partition_by, schema, gather)
     _marker(spark, f"{table}/_applied/{run}", stage, partition_by)
     remove_own(spark, stage)
     return run

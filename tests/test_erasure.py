@@ -68,3 +68,12 @@ def test_a_stopped_run_is_completed(spark, scratch, monkeypatch, stop, committed
         erasure.erase_expired(log, CUTOFF)
     erasure.erase_expired(log, CUTOFF)
     check(log)
+
+
+def test_whole_rows_are_stored_without_a_shuffle(spark, scratch):
+    log = erasure.StoredLog(spark, scratch, divisions=2)
+    # Made up for the test: every task has rows of both divisions, and writes them itself.
+    rows = [(user, "anonymous", None, None, None, None) for user in range(300)]
+    log.load("users", spark.createDataFrame(rows, schemas.TABLES["users"]).repartition(3))
+    assert [len(glob.glob(f"{log.path('users')}/division={d}/*.parquet")) for d in range(2)] == [3, 3]
+    assert log.read("users").count() == 300
