@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from querylens.llm import textbytes
-from querylens.llm.tables import fold, read_table, stored, with_defaults
+from querylens.llm.tables import fold, read_table, stored, stored_by, with_defaults
 
 # Bytes of context of the predictors. A context never reaches beyond the word's start.
 ORDERS = (1, 2, 3, 4, 6)
@@ -35,19 +35,23 @@ PORTION = 100_000
 FIT_BYTES = 20_000
 # Longest run of words that is counted: a word and the three before it.
 LONGEST = 4
-# Runs whose counts one task compares at once, on average. The number of buckets follows from it.
+# Bytes of text whose runs are counted together before they are sent. Larger chunks send fewer runs.
+CHUNK_BYTES = 4 << 20
+# Runs of one length whose counts one task compares at once, on average. The number of buckets follows from it.
 BUCKET = 1 << 21
 # Lengths of a run of fulfilled predictions that are told apart.
 RUNS = 12
 
 
-def _bits(data: np.ndarray, begin: np.ndarray, hashed: textbytes.SpanHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the 8 bits of every byte: the slot in each order's table, and the bit.
+def _bits(data: np.ndarray, begin: np.ndarray, hashed: textbytes.SpanHasher,
+          here: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of the 8 bits of every byte, or of those at ``here``: the slot in each order's table, and the bit.
 
     ``begin`` holds where the word of each byte starts.
     """
-    here = np.arange(len(data))
-    contexts = [hashed(np.maximum(begin, here - order), here) for order in ORDERS]
+    here = np.arange(len(data)) if here is None else here
+    contexts = [hashed(np.maximum(begin[here], here - order), here) for order in ORDERS]
+    data = data[here]
     for k in range(8):
         node = (data.astype(np.uint64) | np.uint64(256)) >> np.uint64(8 - k)
         slots = np.stack([((c ^ (node * np.uint64(0xD6E8FEB86659FD93))) * np.uint64(0x9E3779B97F4A7C15))
@@ -77,15 +81,19 @@ class Speller:
 
     def log10(self, data: np.ndarray, begin: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The log-probability of every word's bytes and its end."""
-        total, hashed = np.zeros(len(data)), textbytes.SpanHasher(data)
-        for slots, bit in _bits(data, begin, hashed):
+        hashed, here = textbytes.SpanHasher(data), np.arange(len(data))
+        # Bytes that agree in their longest context have the same probability.
+        longest = hashed(np.maximum(begin, here - max(ORDERS)), here)
+        _, first, which = np.unique(longest ^ textbytes.scramble(data + np.uint64(1)), return_index=True, return_inverse=True)
+        total = np.zeros(len(first))
+        for slots, bit in _bits(data, begin, hashed, first):
             gate = self.gates[slots[-1]]
             mixed = self.weights[gate, -1]
             for k in range(len(ORDERS)):
                 mixed = mixed + self.weights[gate, k] * self.evidence[k][slots[k]]
             chance = _refine(self.refined, gate, mixed)
             total += np.log10(np.where(bit == 1, chance, 1 - chance))
-        return np.add.reduceat(total, starts) if len(starts) else np.zeros(0)
+        return np.add.reduceat(total[which], starts) if len(starts) else np.zeros(0)
 
 
 def _gate(seen: np.ndarray) -> np.ndarray:
@@ -119,6 +127,8 @@ def _learn(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: in
     seen, hits = np.zeros(GATES, np.int64), np.zeros((GATES, LEVELS, 2), np.int64)
     shuffle = np.random.Generator(np.random.PCG64(1)).permutation
     data, begin, _ = _joined([words[k] for k in shuffle(len(words))])
+    # The zeros and ones of a slot lie side by side, so that they are looked up together.
+    pairs, tables = np.moveaxis(counts, 0, 2).reshape(-1, 2), np.arange(len(ORDERS))[:, None] * SLOTS
     for first in range(0, len(data), FIT_BYTES):
         # The longest context of the first byte lies before it.
         back = min(first, max(ORDERS))
@@ -127,10 +137,10 @@ def _learn(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: in
         parts = list(_bits(near, np.maximum(begin[part] - (first - back), 0), textbytes.SpanHasher(near)))
         slots, bits = np.concatenate([s[:, back:] for s, _ in parts], axis=1), np.concatenate([b[back:] for _, b in parts])
         order = shuffle(len(bits))
+        bits, found = bits[order].astype(int), pairs.take(slots[:, order] + tables, axis=0)
         for at in range(0, len(order), block):
-            chosen = order[at:at + block]
-            bit, slot = bits[chosen].astype(int), slots[:, chosen]
-            zeros, ones = (np.maximum(np.take_along_axis(counts[v], slot, axis=1) - (bit == v), 0) for v in (0, 1))
+            bit = bits[at:at + block]
+            zeros, ones = (np.maximum(found[:, at:at + block, v] - (bit == v), 0) for v in (0, 1))
             inputs = np.vstack((np.log((ones + 0.4) / (zeros + 0.4)), np.ones(len(bit))))
             gate = _gate((zeros + ones)[-1])
             mixed = (weights[gate].T * inputs).sum(axis=0)
@@ -139,7 +149,7 @@ def _learn(counts: np.ndarray, words: list[bytes], rate: float = 0.02, block: in
             for k, values in enumerate(inputs):
                 weights[:, k] += rate * np.bincount(gate, error * values, minlength=GATES) / np.sqrt(np.maximum(size, 1))
             seen += size
-            np.add.at(hits, (gate, _level(mixed), bit), 1)
+            hits += np.bincount((gate * LEVELS + _level(mixed)) * 2 + bit, minlength=hits.size).reshape(hits.shape)
     return weights, seen, hits
 
 
@@ -178,17 +188,6 @@ def _learn_all(vocabulary: DataFrame, distinct: int, counts: np.ndarray) -> tupl
     return weights, seen[:, 0], hits.reshape(GATES, LEVELS, 2)
 
 
-def _unique_words(texts: textbytes.Texts) -> tuple[textbytes.Spans, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
-    """All words, their distinct hashes, which hash each word has, how often each occurs, and its bytes."""
-    data = textbytes.LOWER[texts.data]
-    words = textbytes.words(texts)
-    hashes = textbytes.SpanHasher(data)(words.begin, words.end).view(np.int64)
-    distinct, first, which, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    joined = data.tobytes()
-    spelt = [joined[a:b] for a, b in zip(words.begin[first].tolist(), words.end[first].tolist())]
-    return words, distinct, which, times, spelt
-
-
 def _repeats(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For every word: whether the two words before it occurred earlier in the text, whether the
     same word followed them there, and how many such predictions in a row held before it.
@@ -210,30 +209,31 @@ def _repeats(row: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return known, hit, np.minimum(np.arange(len(word) + 1) - 1 - missed, RUNS - 1)
 
 
-def _repeat_rates(docs: DataFrame) -> np.ndarray:
-    """How often a repeat is predicted rightly after each length of run."""
+def _repeat_rates(chunks: DataFrame) -> np.ndarray:
+    """How often a repeat is predicted rightly after each length of run, in the training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, RUNS), np.int64)
-        for _, texts in textbytes.steps(batches, "text"):
-            words, _, which, _, _ = _unique_words(texts)
-            known, hit, run = _repeats(words.row, which)
-            totals += [np.bincount(run[:-1][chosen], minlength=RUNS) for chosen in (known, hit)]
+        for t in _each(batches):
+            words = t.which < len(t.spelt) - 1
+            known, hit, run = _repeats(t.row[words], t.which[words])
+            totals += [np.bincount(run[:-1][chosen & t.learnt[words]], minlength=RUNS) for chosen in (known, hit)]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(RUNS)), *map(pa.array, totals)], ["run", "known", "hits"])
 
-    found = (docs.mapInArrow(count, "run long, known long, hits long").groupBy("run")
+    found = (chunks.select(*CHUNK).mapInArrow(count, "run long, known long, hits long").groupBy("run")
              .agg(F.sum("known").alias("known"), F.sum("hits").alias("hits")).toPandas().set_index("run"))
     found = found.reindex(range(RUNS), fill_value=0)
     return np.clip((found["hits"].to_numpy(float) + 0.5) / (found["known"].to_numpy(float) + 2), 1e-4, 0.999)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often every word occurs in the column text: columns word and n."""
+def count_words(chunks: DataFrame) -> DataFrame:
+    """How often every word occurs in the training texts: columns word and n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in textbytes.steps(batches, "text"):
-            _, _, _, times, spelt = _unique_words(texts)
-            yield pa.RecordBatch.from_arrays([pa.array(spelt, pa.binary()), pa.array(times)], ["word", "n"])
+        for t in _each(batches):
+            times = np.bincount(t.which[t.learnt], minlength=len(t.spelt))[:-1]
+            found = pa.RecordBatch.from_arrays([pa.array(t.spelt[:-1], pa.binary()), pa.array(times)], ["word", "n"])
+            yield found.filter(pa.array(times > 0))
 
-    return docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return chunks.select(*CHUNK).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
@@ -256,30 +256,45 @@ def _bit_counts(vocabulary: DataFrame) -> np.ndarray:
     return np.ascontiguousarray(np.moveaxis(flat.reshape(len(ORDERS), SLOTS, 2), 2, 0))
 
 
+# What a chunk of texts holds: its rows without their text, its distinct words, and the words' order.
+CHUNK = ("docs", "words", "tokens", "size")
+# Distinct runs of a chunk, sent to the bucket that counts them.
+QUESTIONS = "chunk long, bucket long, size long, runs binary, n binary"
+
+
 @dataclass
 class _Tokens:
-    """The words of some texts, each text's end after them, and the runs that end at each."""
+    """The tokens of some texts in order: which distinct word each is, the last of which stands for a text's end."""
 
-    words: textbytes.Spans
-    word: np.ndarray
+    docs: pa.RecordBatch
     spelt: list[bytes]
     which: np.ndarray
-    row: np.ndarray
-    runs: np.ndarray
-
-    @classmethod
-    def of(cls, texts: textbytes.Texts) -> _Tokens:
-        words, distinct, word, _, spelt = _unique_words(texts)
-        row = np.concatenate((words.row, np.arange(len(texts))))
-        order = np.argsort(row, kind="stable")
-        which = np.concatenate((word, np.full(len(texts), len(distinct))))[order]
-        row, hashes = row[order], np.append(distinct.view(np.uint64), np.uint64(1))[which]
-        # The hash of the run of k + 1 tokens that ends at each token; 0 where the text starts later.
-        runs = np.zeros((LONGEST, len(row)), np.uint64)
-        for k in range(LONGEST):
-            found, first = textbytes.windows(hashes, row, k + 1)
-            runs[k, first + k] = found
-        return cls(words, word, [*spelt, b""], which, row, runs)
+
+    def __post_init__(self) -> None:
+        ends = self.which == len(self.spelt) - 1
+        self.row = np.cumsum(ends) - ends
+        self.learnt = self.docs.column("learnt").to_numpy(zero_copy_only=False)[self.row]
+
+    def hashes(self) -> np.ndarray:
+        """A hash for every distinct word."""
+        data, _, starts = _joined(self.spelt[:-1])
+        return np.append(textbytes.SpanHasher(data)(starts, np.append(starts[1:], len(data))[:len(starts)] - 1), np.uint64(1))
+
+    def runs(self, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of every run of ``length`` tokens of a text, and where it ends."""
+        found, first = textbytes.windows(hashes[self.which], self.row, length)
+        return found, first + length - 1
+
+
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[_Tokens]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            yield _tokens(row)
+
+
+def _tokens(row: dict) -> _Tokens:
+    words = pa.decompress(row["words"][8:], int.from_bytes(row["words"][:8], "little"), "zstd", asbytes=True)
+    return _Tokens(_thawed(row["docs"]), words.split(b" "), _unpacked(row["tokens"], row["size"]).astype(np.int64))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -293,62 +308,144 @@ def _unpacked(packed: bytes, size: int) -> np.ndarray:
     return np.ascontiguousarray(places.T).view(np.uint64).ravel()
 
 
-def _distinct_runs(tokens: _Tokens, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs in ascending order, and which of them each run is.
+def _asked(t: _Tokens, length: int, hashes: np.ndarray, repeated: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``length`` tokens that may occur elsewhere too, and where they end.
 
-    Of the hash that follows the ``bits`` of the bucket, a single word keeps 48 bits and a
-    longer run 40: two runs of a bucket are then confused once in some 500,000 questions.
+    ``repeated`` tells at which tokens a pair ends that does. A run that holds any other
+    pair occurs only here.
     """
-    runs, spare = tokens.runs.copy(), np.uint64(max(24 - bits, 0))
-    runs[1:] = runs[1:] >> spare << spare
-    runs, which = np.unique(runs, return_inverse=True)
-    return runs, which.reshape(tokens.runs.shape)
+    runs, at = t.runs(hashes, length)
+    if repeated is not None:
+        chosen = np.logical_and.reduce([repeated[at - k] for k in range(length - 1)])
+        runs, at = runs[chosen], at[chosen]
+    return runs, at
 
 
-def _send_runs(chunks: DataFrame, bits: int) -> DataFrame:
-    """The distinct runs of every chunk, dealt over 2**bits buckets by their hash, with how often
-    each occurs in the chunk's training texts. Sorted hashes are sent as their differences."""
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, docs in zip(batch.column("chunk").to_pylist(), batch.column("docs")):
-                rows = _thawed(docs.as_py())
-                tokens = _Tokens.of(textbytes.read_texts(rows.column("text")))
-                runs, which = _distinct_runs(tokens, bits)
-                learnt = rows.column("learnt").to_numpy(zero_copy_only=False)[tokens.row]
-                times = np.bincount(which[:, learnt].ravel(), minlength=len(runs))
-                used, starts = np.unique(runs >> np.uint64(63 - bits) >> np.uint64(1), return_index=True)
-                ends = np.append(starts[1:], len(runs))
-                short = (runs << np.uint64(bits)) >> np.uint64(16)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(used), chunk)), pa.array(used.astype(np.int64)), pa.array(ends - starts),
-                     pa.array([_packed(np.diff(short[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)], pa.binary()),
-                     pa.array([_packed(times[a:b]) for a, b in zip(starts, ends)], pa.binary())],
-                    ["chunk", "bucket", "size", "runs", "n"])
-
-    return chunks.mapInArrow(send, "chunk long, bucket long, size long, runs binary, n binary")
+def _dealt(runs: np.ndarray, length: int, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs in ascending order, the bucket of each, and which of them each run is.
+
+    Each length has 2**bits buckets. Of the hash that follows the bucket's bits, a single
+    word keeps 48 bits and a longer run 40: two runs of a bucket are then confused once in
+    some 500,000 questions.
+    """
+    kept = min(48 if length == 1 else 40, 64 - bits)
+    runs, which = np.unique(runs >> np.uint64(64 - bits - kept), return_inverse=True)
+    return runs & np.uint64((1 << kept) - 1), (runs >> np.uint64(kept)).astype(np.int64) + (length << bits), which
+
+
+def _questions(chunk: int, runs: np.ndarray, length: int, bits: int, learnt: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """The distinct runs by bucket, with how often each occurs in the chunk's training texts and whether
+    it occurs twice in the chunk. Sorted hashes are sent as their differences."""
+    runs, bucket, which = _dealt(runs, length, bits)
+    counts = 2 * np.bincount(which, learnt, len(runs)).astype(np.int64) + (np.bincount(which, times, len(runs)) > 1)
+    used, starts = np.unique(bucket, return_index=True)
+    parts = list(zip(starts, np.append(starts[1:], len(runs))))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(used), chunk)), pa.array(used), pa.array([b - a for a, b in parts], pa.int64()),
+         pa.array([_packed(np.diff(runs[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+         pa.array([_packed(counts[a:b]) for a, b in parts], pa.binary())], ["chunk", "bucket", "size", "runs", "n"])
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    """For one bucket's runs: how often each occurs in all training texts, in the order of each chunk's runs."""
+    """For one bucket's runs, in the order of each chunk's: twice how often each occurs in all
+    training texts, and one more if it occurs more than once in all texts."""
     sizes = sent["size"].to_pylist()
     runs = np.concatenate([np.cumsum(_unpacked(r, size), dtype=np.uint64) for r, size in zip(sent["runs"].to_pylist(), sizes)])
-    times = np.concatenate([_unpacked(n, size) for n, size in zip(sent["n"].to_pylist(), sizes)])
+    counts = np.concatenate([_unpacked(n, size) for n, size in zip(sent["n"].to_pylist(), sizes)]).astype(np.int64)
     _, which = np.unique(runs, return_inverse=True)
-    totals = np.bincount(which, times).astype(np.int64)[which]
-    answers = [_packed(part) for part in np.split(totals, np.cumsum(sizes)[:-1])]
+    totals = 2 * np.bincount(which, counts >> 1).astype(np.int64) + (np.bincount(which, 1 + (counts & 1)) > 1)
+    answers = [_packed(part) for part in np.split(totals[which], np.cumsum(sizes)[:-1])]
     return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"], "size": sent["size"], "n": pa.array(answers, pa.binary())})
 
 
+def _answers(sent: DataFrame) -> DataFrame:
+    return sent.groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, size long, n binary")
+
+
+def _received(answered: pa.Table, length: int, bits: int) -> np.ndarray:
+    """The answers for all distinct runs of ``length`` tokens of a chunk, in ascending order of the runs."""
+    own = [r for r in answered.sort_by("bucket").to_pylist() if r["bucket"] >> bits == length]
+    return np.concatenate([np.zeros(0, np.uint64), *(_unpacked(r["n"], r["size"]) for r in own)]).astype(np.int64)
+
+
+def _count_pairs(chunks: DataFrame, bits: int) -> DataFrame:
+    """For every chunk, the answers for its distinct words and for the pair that ends at each token."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                t = _tokens(row)
+                hashes = t.hashes()
+                yield _questions(row["chunk"], hashes, 1, bits, np.bincount(t.which, t.learnt, len(hashes)), np.bincount(t.which, minlength=len(hashes)))
+                runs, at = t.runs(hashes, 2)
+                yield _questions(row["chunk"], runs, 2, bits, t.learnt[at], np.ones(len(at)))
+
+    def receive(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        t = _tokens(chunk.to_pylist()[0])
+        hashes = t.hashes()
+        words = _received(answered, 1, bits)[_dealt(hashes, 1, bits)[2]]
+        runs, at = t.runs(hashes, 2)
+        pairs = np.zeros(len(t.which), np.int64)
+        pairs[at] = _received(answered, 2, bits)[_dealt(runs, 2, bits)[2]]
+        return pa.table({"chunk": chunk["chunk"], "singles": pa.array([_packed(words)], pa.binary()), "pairs": pa.array([_packed(pairs)], pa.binary())})
+
+    answers = _answers(chunks.mapInArrow(send, QUESTIONS))
+    return stored_by(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        receive, "chunk long, singles binary, pairs binary"), "pair-counts", "chunk")
+
+
+def _count_longer(chunks: DataFrame, bits: int) -> DataFrame:
+    """For every chunk, how often the longer runs that end at each token occur in training, and what
+    :func:`_followed` returns. ``chunks`` has the counts of words and pairs. Only runs of pairs that
+    occur elsewhere are sent."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                t = _tokens(row)
+                hashes, repeated = t.hashes(), _unpacked(row["pairs"], row["size"]) & np.uint64(1) == 1
+                for length in range(3, LONGEST + 1):
+                    runs, at = _asked(t, length, hashes, repeated)
+                    yield _questions(row["chunk"], runs, length, bits, t.learnt[at], np.ones(len(at)))
+
+    def receive(chunk: pa.Table, answered: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        t = _tokens(row)
+        hashes, repeated = t.hashes(), _unpacked(row["pairs"], row["size"]) & np.uint64(1) == 1
+        longer = np.zeros((LONGEST - 2, len(t.which)), np.int64)
+        for length in range(3, LONGEST + 1):
+            _, everywhere = t.runs(hashes, length)
+            longer[length - 3, everywhere] = t.learnt[everywhere]
+            runs, at = _asked(t, length, hashes, repeated)
+            longer[length - 3, at] = _received(answered, length, bits)[_dealt(runs, length, bits)[2]] >> 1
+        followed = _followed(t, _times(t, row["singles"], row["pairs"], longer))
+        return pa.table({"chunk": chunk["chunk"], "longer": pa.array([_packed(longer.ravel())], pa.binary()), "followed": pa.array([followed.ravel()])})
+
+    answers = _answers(chunks.mapInArrow(send, QUESTIONS))
+    return stored_by(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        receive, "chunk long, longer binary, followed array<bigint>"), "run-counts", "chunk")
+
+
+def _times(t: _Tokens, singles: bytes, pairs: bytes, longer: np.ndarray) -> np.ndarray:
+    """How often the run of each length that ends at each token occurs in the training texts."""
+    words = _unpacked(singles, len(t.spelt)).astype(np.int64)[t.which]
+    return np.concatenate((np.stack((words, _unpacked(pairs, len(t.which)).astype(np.int64))) >> 1, longer))
+
+
 def _context_gate(seen: np.ndarray) -> np.ndarray:
     return np.minimum(np.log2(seen), GATES - 1).astype(np.int64)
 
 
-def _followed(tokens: _Tokens, times: np.ndarray, learnt: np.ndarray) -> np.ndarray:
+def _place(t: _Tokens) -> np.ndarray:
+    """How many tokens of its text stand before each token."""
+    here = np.arange(len(t.row))
+    return here - np.searchsorted(t.row, t.row)
+
+
+def _followed(t: _Tokens, times: np.ndarray) -> np.ndarray:
     """For each length of context and gate: how many training tokens follow a context that
     occurs elsewhere too, and how many of them follow it nowhere else."""
-    found = np.zeros((2, LONGEST, GATES), np.int64)
+    found, place = np.zeros((2, LONGEST, GATES), np.int64), _place(t)
     for k in range(1, LONGEST):
-        at = np.flatnonzero((tokens.runs[k] != 0) & learnt)
+        at = np.flatnonzero((place >= k) & t.learnt)
         at = at[times[k - 1, at - 1] > 1]
         gate = _context_gate(times[k - 1, at - 1])
         found[0, k] = np.bincount(gate, minlength=GATES)
@@ -356,12 +453,12 @@ def _followed(tokens: _Tokens, times: np.ndarray, learnt: np.ndarray) -> np.ndar
     return found
 
 
-def _context_weights(matched: DataFrame) -> np.ndarray:
+def _context_weights(counted: DataFrame) -> np.ndarray:
     """For each length of context and gate: how often what follows it has followed it before.
 
     Every occurrence in the training texts is judged by all the others.
     """
-    sums = matched.select(F.posexplode("followed").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    sums = counted.select(F.posexplode("followed").alias("cell", "n")).groupBy("cell").agg(F.sum("n").alias("n")).collect()
     found = np.zeros(2 * LONGEST * GATES)
     for r in sums:
         found[r["cell"]] = r["n"]
@@ -369,11 +466,14 @@ def _context_weights(matched: DataFrame) -> np.ndarray:
     return np.minimum((n - new) / (n + 1), 0.999)
 
 
-def _by_context(runs: np.ndarray, times: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """What the contexts add to each token's probability, and the share that they leave to its own count."""
-    added, left = np.zeros(runs.shape[1]), np.ones(runs.shape[1])
+def _by_context(inside: np.ndarray, times: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the contexts add to each token's probability, and the share that they leave to its own count.
+
+    ``inside`` tells for each length of context at which tokens it lies within the text.
+    """
+    added, left = np.zeros(inside.shape[1]), np.ones(inside.shape[1])
     for k in range(1, LONGEST):
-        at = np.flatnonzero((runs[k] != 0) & (np.append(0, times[k - 1, :-1]) > 0))
+        at = np.flatnonzero((inside[k] != 0) & (np.append(0, times[k - 1, :-1]) > 0))
         seen = times[k - 1, at - 1]
         weight = weights[k, _context_gate(seen)]
         added[at] = weight * times[k, at] / seen + (1 - weight) * added[at]
@@ -393,14 +493,26 @@ def _thawed(docs: bytes) -> pa.RecordBatch:
 
 
 def _in_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` as chunks of a few megabytes of text: a number, the bytes of text and the compressed rows."""
+    """``docs`` as chunks of a few megabytes of text: a number, the columns CHUNK and how many texts are learnt from."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for k, (batch, texts) in enumerate(textbytes.steps(batches, "text")):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([first + k]), pa.array([len(texts.data)]), pa.array([_frozen(batch)], pa.binary())], ["chunk", "size", "docs"])
-
-    return stored(docs.mapInArrow(pack, "chunk long, size long, docs binary"), "text-chunks")
+        for k, (batch, texts) in enumerate(textbytes.steps(batches, "text", CHUNK_BYTES)):
+            data, words = textbytes.LOWER[texts.data], textbytes.words(texts)
+            found = pa.array(textbytes.SpanHasher(data)(words.begin, words.end)).dictionary_encode()
+            which, joined = found.indices.to_numpy().astype(np.int64), data.tobytes()
+            at = np.zeros(len(found.dictionary), np.int64)
+            at[which[::-1]] = np.arange(len(which))[::-1]
+            spelt = b" ".join([*(joined[a:b] for a, b in zip(words.begin[at].tolist(), words.end[at].tolist())), b""])
+            tokens = np.insert(which, np.searchsorted(words.row, np.arange(len(texts)), "right"), len(at))
+            rows = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "learnt", "scored")), pa.array(np.diff(texts.starts))],
+                                              ["doc_id", "learnt", "scored", "bytes"])
+            yield pa.RecordBatch.from_pydict({
+                "chunk": [first + k], "docs": pa.array([_frozen(rows)], pa.binary()),
+                "words": pa.array([len(spelt).to_bytes(8, "little") + pa.compress(spelt, "zstd", asbytes=True)], pa.binary()),
+                "tokens": pa.array([_packed(tokens)], pa.binary()), "size": [len(tokens)],
+                "learnt": [int(np.count_nonzero(batch.column("learnt").to_numpy(zero_copy_only=False)))]})
+
+    return stored_by(docs.mapInArrow(pack, "chunk long, docs binary, words binary, tokens binary, size long, learnt long"), "text-chunks", "chunk")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -430,9 +542,9 @@ def score_marked(docs: DataFrame) -> DataFrame:
     training), train_tokens, base_score (log10 under word counts with one half added),
     score (log10 under the model) and bits_per_byte.
     """
-    train = docs.where("learnt").select("text")
-    vocabulary = stored(count_words(train), "vocabulary")
-    ends = train.count()
+    chunks = _in_chunks(docs.select("doc_id", "text", "learnt", "scored"))
+    all_tokens, ends = (n or 0 for n in chunks.agg(F.sum("size"), F.sum("learnt")).first())
+    vocabulary = stored(count_words(chunks), "vocabulary")
     sizes = vocabulary.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, distinct = (sizes[0] or 0) + ends, sizes[1] + (ends > 0)
     discount = min(max(sizes[2] / max(sizes[2] + 2 * sizes[3], 1), 0.1), 0.9)
@@ -443,58 +555,42 @@ def score_marked(docs: DataFrame) -> DataFrame:
     weights, _, hits = _learn_all(vocabulary, sizes[1], counts)
     speller = _speller(counts, weights, hits)
 
-    chunks = _in_chunks(docs.select("doc_id", "text", "learnt", "scored"))
-    text_bytes = chunks.agg(F.sum("size")).first()[0] or 0
-    bits = (LONGEST * max(tokens, text_bytes // 6) // BUCKET).bit_length()
-    answers = _send_runs(chunks, bits).groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, size long, n binary")
-
-    def match(chunk: pa.Table, answered: pa.Table) -> pa.Table:
-        docs = _thawed(chunk["docs"][0].as_py())
-        t = _Tokens.of(textbytes.read_texts(docs.column("text")))
-        answered = answered.sort_by("bucket")
-        times = np.concatenate([_unpacked(n, size) for n, size in zip(answered["n"].to_pylist(), answered["size"].to_pylist())])
-        times = np.where(t.runs == 0, 0, times.astype(np.int64)[_distinct_runs(t, bits)[1]])
-        followed = _followed(t, times, docs.column("learnt").to_numpy(zero_copy_only=False)[t.row])
-        return pa.table({"docs": chunk["docs"], "times": pa.array([_packed(times.ravel())], pa.binary()),
-                         "followed": pa.array([followed.ravel()])})
-
-    matched = stored(chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        match, "docs binary, times binary, followed array<bigint>"), "matched-texts")
-    known = docs.sparkSession.sparkContext.broadcast((speller, _context_weights(matched), _repeat_rates(train)))
-
-    def score(packed: bytes, packed_times: bytes) -> pa.RecordBatch:
+    chunks, bits = chunks.select("chunk", *CHUNK), (all_tokens // BUCKET).bit_length()
+    chunks = chunks.join(_count_pairs(chunks, bits), "chunk")
+    counted = _count_longer(chunks, bits)
+    known = docs.sparkSession.sparkContext.broadcast((speller, _context_weights(counted), _repeat_rates(chunks)))
+
+    def score(row: dict) -> pa.RecordBatch:
         model, weights, rates = known.value
-        docs = _thawed(packed)
-        texts = textbytes.read_texts(docs.column("text"))
-        rows, t = len(texts), _Tokens.of(texts)
-        times = _unpacked(packed_times, t.runs.size).astype(np.int64).reshape(t.runs.shape)
+        t = _tokens(row)
+        rows, is_end = t.docs.num_rows, t.which == len(t.spelt) - 1
+        times = _times(t, row["singles"], row["pairs"], _unpacked(row["longer"], (LONGEST - 2) * row["size"]).astype(np.int64).reshape(LONGEST - 2, -1))
         count, spelling = times[0], model.log10(*_joined(t.spelt))[t.which]
-        added, left = _by_context(t.runs, times, weights)
+        added, left = _by_context(_place(t) >= np.arange(LONGEST)[:, None], times, weights)
         with np.errstate(divide="ignore"):
             chance = np.logaddexp(np.log(added + left * np.maximum(count - discount, 0) / max(tokens, 1)),
                                   np.log(left * spelling_share) + spelling * np.log(10))
-        known_pair, hit, run = _repeats(t.words.row, t.word)
+        words = t.row[~is_end]
+        known_pair, hit, run = _repeats(words, t.which[~is_end])
         again = np.log(rates[run]), np.log(1 - rates[run])
-        is_end = t.which == len(t.spelt) - 1
         own = chance[~is_end]
         chance[~is_end] = np.where(hit, np.logaddexp(again[0][:-1], again[1][:-1] + own), own + np.where(known_pair, again[1][:-1], 0))
-        ends_at = np.searchsorted(t.words.row, np.arange(rows), "right")
-        chance[is_end] += np.where(t.words.per_row(rows) > 1, again[1][ends_at], 0)
+        ends_at = np.searchsorted(words, np.arange(rows), "right")
+        chance[is_end] += np.where(np.bincount(words, minlength=rows) > 1, again[1][ends_at], 0)
         total = np.bincount(t.row, chance, minlength=rows) / np.log(10)
         return pa.RecordBatch.from_pydict({
-            "doc_id": docs.column("doc_id"), "n_tokens": pa.array(np.bincount(t.row, minlength=rows)),
+            "doc_id": t.docs.column("doc_id"), "n_tokens": pa.array(np.bincount(t.row, minlength=rows)),
             "n_known": pa.array(np.bincount(t.row[count > 0], minlength=rows)),
             "train_tokens": pa.array(np.full(rows, tokens)),
             "base_score": pa.array(np.bincount(t.row, np.log10((count + 0.5) / base), minlength=rows)),
-            "score": pa.array(total), "bits_per_byte": pa.array(-total / np.log10(2) / np.maximum(np.diff(texts.starts), 1))}).filter(docs.column("scored"))
+            "score": pa.array(total), "bits_per_byte": pa.array(-total / np.log10(2) / np.maximum(t.docs.column("bytes").to_numpy(), 1))}).filter(t.docs.column("scored"))
 
     def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed, times in zip(batch.column("docs"), batch.column("times")):
-                yield score(packed.as_py(), times.as_py())
+            yield from map(score, batch.to_pylist())
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return matched.select("docs", "times").mapInArrow(
+    return chunks.join(counted.drop("followed"), "chunk").mapInArrow(
         score_all, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
 
 

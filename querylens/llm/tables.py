@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -25,6 +26,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by(df: DataFrame, purpose: str, key: str) -> DataFrame:
+    """Like :func:`stored`, with the rows of a ``key`` kept together.
+
+    Grouping by that key or joining on it then shuffles nothing of this table. The table
+    name is needed only to read it back; Spark's catalog does not keep it.
+    """
+    spark = df.sparkSession
+    name = f"{purpose}_{uuid.uuid4().hex}".replace("-", "_")
+    (df.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+     .option("path", fresh_work_dir(spark, purpose)).format("parquet").saveAsTable(name))
+    kept = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return kept
+
+
 def fold(id_column: str, folds: int) -> Column:
     """A stable fold number of a row: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.col(id_column).cast("string")) % folds

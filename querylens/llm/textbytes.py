@@ -66,13 +66,13 @@ def read_texts(column: pa.Array) -> Texts:
     return Texts(joined[starts[0]:starts[-1]], starts - starts[0])
 
 
-def steps(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """The batches cut into runs of rows with at most about STEP_BYTES of text."""
+def steps(batches: Iterator[pa.RecordBatch], text: str, size: int | None = None) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """The batches cut into runs of rows with at most about ``size`` bytes of text, or STEP_BYTES."""
     for batch in batches:
         whole = read_texts(batch.column(text))
         at = 0
         while at < len(whole):
-            limit = whole.starts[at] + STEP_BYTES
+            limit = whole.starts[at] + (size or STEP_BYTES)
             to = max(at + 1, int(np.searchsorted(whole.starts, limit, "right")) - 1)
             rows = whole.starts[at:to + 1]
             yield batch.slice(at, to - at), Texts(whole.data[rows[0]:rows[-1]], rows - rows[0])

@@ -103,6 +103,45 @@ def test_context_weights_count_every_context(spark, monkeypatch):
     assert np.allclose(got[0], np.minimum((want[0] - want[1]) / (want[0] + 1), 0.999), atol=1e-4)
 
 
+def _chunks(spark, texts):
+    """Made-up texts as chunks; every third one is not learnt from."""
+    rows = [(k, text, k % 3 > 0, True) for k, text in enumerate(texts)]
+    return module._in_chunks(spark.createDataFrame(rows, "doc_id long, text string, learnt boolean, scored boolean").repartition(3))
+
+
+def test_counts_of_runs_equal_plain_counts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(0, 60))) for _ in range(60)]
+    texts += [texts[1], texts[3], "only here", ""]
+    runs = Counter()
+    for text in (t for k, t in enumerate(texts) if k % 3):
+        tokens = [*text.split(), ""]
+        runs.update(tuple(tokens[k:k + size]) for size in range(1, module.LONGEST + 1) for k in range(len(tokens) - size + 1))
+    chunks = _chunks(spark, texts)
+    paired = chunks.join(module._count_pairs(chunks, 2), "chunk")
+    for row in paired.join(module._count_longer(paired, 2), "chunk").toArrow().to_pylist():
+        t = module._tokens(row)
+        longer = module._unpacked(row["longer"], (module.LONGEST - 2) * row["size"]).astype(np.int64).reshape(module.LONGEST - 2, -1)
+        times, place = module._times(t, row["singles"], row["pairs"], longer), module._place(t)
+        for size in range(1, module.LONGEST + 1):
+            for at in np.flatnonzero(place >= size - 1):
+                assert times[size - 1, at] == runs[tuple(t.spelt[w].decode() for w in t.which[at - size + 1:at + 1])]
+
+
+def test_texts_stay_in_place_and_unique_runs_are_not_sent(spark):
+    # Made-up words that occur once each, but for one passage of five.
+    texts = [" ".join(f"w{k}x{n}" for n in range(400)) + " a b c d e" for k in range(9)]
+    chunks = _chunks(spark, texts)
+    counts = module._count_pairs(chunks, 2)
+    plan = chunks.join(counts.hint("merge"), "chunk")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    for row in chunks.join(counts, "chunk").toArrow().to_pylist():
+        t = module._tokens(row)
+        repeated = module._unpacked(row["pairs"], row["size"]) & np.uint64(1) == 1
+        # a b c, b c d, c d e and d e with the text's end.
+        assert len(module._asked(t, 3, t.hashes(), repeated)[0]) == 4 * t.docs.num_rows
+
+
 def test_nothing_to_learn_or_to_score(spark):
     empty = spark.createDataFrame([], SCHEMA)
     rows = score_texts(table(spark, ["a b", None]), empty).collect()
